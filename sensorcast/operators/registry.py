@@ -46,7 +46,8 @@ def model_leaderboard(registry: DataFrame) -> DataFrame:
         F.coalesce("test_overall_rmse", "test_rmse").alias("rmse"),
         F.coalesce("test_overall_r2", "test_r2").alias("r2"),
     )
-    w = Window.orderBy(F.col("rmse").asc_nulls_last(), "created_at", "model_file", "model_name", "r2")
+    w = Window.orderBy(F.col("rmse").asc_nulls_last(), "created_at", "model_file", "model_name",
+                       F.col("r2").asc_nulls_last())
     return rows.withColumn("rank", F.row_number().over(w).cast("int"))
 
 

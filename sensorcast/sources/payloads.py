@@ -3,8 +3,8 @@
 Landed payloads are rows of (station, fetched_at, http_status, body) where
 ``body`` is the raw JSON text.  Each flattener returns the kept reading rows
 and, separately, the rejected payloads with a reason, so that bad responses
-are quarantined rather than silently lost.  Parsing uses ``from_json`` with
-a declared schema: no inference, and malformed text never raises.
+are quarantined rather than silently lost.  Fields are read by JSON path with
+declared output types: no inference, and malformed text never raises.
 """
 
 from __future__ import annotations
@@ -13,9 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-AIR_BODY = "status string, data struct<aqi: string, iaqi: map<string, struct<v: string>>>"
-WEATHER_BODY = ("main struct<temp: string, humidity: string, pressure: string>, "
-                "wind struct<speed: string>")
 
 AIR_ROW_COLUMNS = ("station", "timestamp", "aqi", "pm25", "pm10", "city", "country")
 AIR_ROWS = T.StructType(
@@ -43,24 +40,27 @@ def _air_reason(status_ok: Column) -> Column:
     )
 
 
+def _field(path: str) -> Column:
+    return F.get_json_object(F.col("body"), path)
+
+
 def flatten_air_payloads(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(readings, rejects) from landed air-quality responses.
 
-    Kept: HTTP 200 with a JSON body whose ``status`` is exactly ``ok``.
-    ``aqi`` is ``data.aqi`` as a number (numeric text is cast, anything else
-    is NULL); ``pm25``/``pm10`` are ``data.iaqi.<name>.v``, NULL when absent.
+    Kept: HTTP 200 with a JSON object body whose ``status`` is exactly
+    ``ok``.  ``aqi`` is ``data.aqi`` as a number (numeric text is cast,
+    anything else is NULL); ``pm25``/``pm10`` are ``data.iaqi.<name>.v``,
+    NULL when absent.  Fields are read by path, so extra keys, key order and
+    unexpected shapes elsewhere in the body do not matter.
     """
-    j = F.from_json(F.col("body"), AIR_BODY)
-    parsed = payloads.withColumn("_j", j)
-    status_ok = F.coalesce(F.col("_j.status") == F.lit("ok"), F.lit(False))
-    parsed = parsed.withColumn("_reason", _air_reason(status_ok))
-    iaqi = F.col("_j.data.iaqi")
+    status_ok = F.coalesce(_field("$.status") == F.lit("ok"), F.lit(False))
+    parsed = payloads.withColumn("_reason", _air_reason(status_ok))
     readings = parsed.filter(F.col("_reason").isNull()).select(
         "station",
         F.col("fetched_at").alias("timestamp"),
-        _number(F.col("_j.data.aqi")).alias("aqi"),
-        _number(F.try_element_at(iaqi, F.lit("pm25")).getField("v")).alias("pm25"),
-        _number(F.try_element_at(iaqi, F.lit("pm10")).getField("v")).alias("pm10"),
+        _number(_field("$.data.aqi")).alias("aqi"),
+        _number(_field("$.data.iaqi.pm25.v")).alias("pm25"),
+        _number(_field("$.data.iaqi.pm10.v")).alias("pm10"),
         F.lit(None).cast("string").alias("city"),
         F.lit(None).cast("string").alias("country"),
     )
@@ -73,24 +73,23 @@ def flatten_air_payloads(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
 def flatten_weather_payloads(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(readings, rejects) from landed weather responses.
 
-    Kept: HTTP 200 with a valid JSON body.  Measures are ``main.temp``,
-    ``main.humidity``, ``main.pressure`` and ``wind.speed``; each is NULL when
-    its key or object is absent.
+    Kept: HTTP 200 with a JSON object body.  Measures are ``main.temp``,
+    ``main.humidity``, ``main.pressure`` and ``wind.speed``; each is NULL
+    when its key or object is absent.
     """
-    parsed = payloads.withColumn("_j", F.from_json(F.col("body"), WEATHER_BODY))
     reason = (
         F.when(F.col("http_status") != 200, F.concat(F.lit("http status "), F.col("http_status").cast("string")))
         .when(F.col("body").isNull(), F.lit("missing body"))
         .when(~_valid_json_object(F.col("body")), F.lit("invalid json"))
     )
-    parsed = parsed.withColumn("_reason", reason)
+    parsed = payloads.withColumn("_reason", reason)
     readings = parsed.filter(F.col("_reason").isNull()).select(
         "station",
         F.col("fetched_at").alias("timestamp"),
-        _number(F.col("_j.main.temp")).alias("temperature"),
-        _number(F.col("_j.main.humidity")).alias("humidity"),
-        _number(F.col("_j.main.pressure")).alias("pressure"),
-        _number(F.col("_j.wind.speed")).alias("wind_speed"),
+        _number(_field("$.main.temp")).alias("temperature"),
+        _number(_field("$.main.humidity")).alias("humidity"),
+        _number(_field("$.main.pressure")).alias("pressure"),
+        _number(_field("$.wind.speed")).alias("wind_speed"),
     )
     rejects = parsed.filter(F.col("_reason").isNotNull()).select(
         "station", "fetched_at", "http_status", "body", F.col("_reason").alias("reason")
