@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sensorcast.operators.series import DEFAULT_ROWS_PER_CHUNK, positions
 from sensorcast.functions.times import (
     epoch_hour,
     hour_index_to_timestamp,
@@ -85,10 +86,19 @@ def dedupe_hourly(air: DataFrame, keys=("station",), ts: str = "timestamp") -> D
     )
 
 
-def series_positions(df: DataFrame, keys=("station",), order=("timestamp", "seq")) -> DataFrame:
-    """Number each series' distinct readings 1, 2, ... in (timestamp, seq) order."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return distinct_readings(df, keys).select(*keys, "seq", "timestamp", F.row_number().over(w).cast("long").alias("position"))
+def series_positions(df: DataFrame, keys=("station",), order=("timestamp", "seq"),
+                     rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+    """Number each series' distinct readings 1, 2, ... in (timestamp, seq) order.
+
+    A raw feed can hold one very busy station, so long series are split into
+    time chunks: each chunk is numbered in its own task and shifted by the
+    row count of the chunks before it.
+    """
+    distinct = distinct_readings(df, keys).select(*keys, "seq", "timestamp")
+    if rows_per_chunk is None:
+        w = Window.partitionBy(*keys).orderBy(*order)
+        return distinct.select("*", F.row_number().over(w).cast("long").alias("position"))
+    return positions(distinct, keys, order, rows_per_chunk).select(*keys, "seq", "timestamp", "position")
 
 
 def latest_reading(df: DataFrame, keys=("station",), order=("timestamp", "seq")) -> DataFrame:

@@ -176,3 +176,18 @@ def test_alert_boundaries(spark):
     assert 150.0 not in trend  # 72h - 24h = 30 exactly
     assert trend[100.0].startswith("Worsening") and trend[200.5].startswith("Improving")
     assert trend[162.5].startswith("Improving")
+
+
+def test_chunked_series_match_single_partition(spark, data_dir):
+    from sensorcast.operators.features import build_features
+    from sensorcast.operators.readings import series_positions
+    from sensorcast.sources.tables import read_table
+    from tests.compare import mismatch
+
+    root = f"{data_dir}/sf0.001"
+    air, weather = read_table(spark, root, "air_readings"), read_table(spark, root, "weather_readings")
+    whole = build_features(air, weather).toPandas()
+    split = build_features(air, weather, rows_per_chunk=100).toPandas()
+    assert mismatch(split, whole) is None
+    assert mismatch(series_positions(air, rows_per_chunk=150).toPandas(),
+                    series_positions(air, rows_per_chunk=None).toPandas()) is None
