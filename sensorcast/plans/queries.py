@@ -350,6 +350,22 @@ def attribution_breakdown(spark: SparkSession, root: str) -> DataFrame:
     return xl.attribution_breakdown(explain_linear(spark, root))
 
 
+# Size of the forest whose forecasts explain_trees attributes.
+EXPLAINED_FOREST = dict(numTrees=20, maxDepth=6)
+
+
+def explain_trees(spark: SparkSession, root: str) -> DataFrame:
+    """Exact tree attributions for every feature row, from a forest fitted on the training rows."""
+    from sensorcast.explain.trees import explain_trees as _explain_trees, read_ensemble
+
+    train, feats = _train_frame(spark, root)
+    model = fit_random_forest(train, feats, LABELS, **EXPLAINED_FOREST)
+    path = f"{new_run_dir(spark, 'explain_trees')}/model"
+    model.save(path)
+    ensembles = {h: read_ensemble(spark, f"{path}/{h}") for h in model.models}
+    return _explain_trees(_sanitize_values(_features(spark, root)), ensembles, feats)
+
+
 # ---- alerts and forecast monitoring -------------------------------------------
 
 def _log(spark, root):
