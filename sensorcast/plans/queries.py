@@ -366,6 +366,17 @@ def explain_trees(spark: SparkSession, root: str) -> DataFrame:
     return _explain_trees(_sanitize_values(_features(spark, root)), ensembles, feats)
 
 
+def explain_any_model(spark: SparkSession, root: str) -> DataFrame:
+    """Kernel Shapley estimates for 20 sampled feature rows against 50 background rows."""
+    from sensorcast.explain.kernel import explain_any_model as _kernel
+
+    rows = _sanitized(spark, root)
+    feats = feature_names(rows)
+    explained = _sample_rows(rows, 20, 42)
+    background = _sample_rows(rows, 50, 7)
+    return _kernel(explained, background, lambda df, keep: BASELINE.score(df, keep=keep), feats)
+
+
 # ---- alerts and forecast monitoring -------------------------------------------
 
 def _log(spark, root):

@@ -84,3 +84,27 @@ def test_mllib_forest_attributions_add_up(spark, tmp_path):
         .toPandas()["total"].to_numpy()
     assert np.allclose(sums, pred, atol=1e-9)
     assert np.allclose(ensemble_shap(trees, x).sum(axis=1) + expected_value(trees), pred, atol=1e-9)
+
+
+@pytest.mark.parametrize("extra", [0, 14])
+def test_kernel_estimates_recover_linear_attributions(spark, extra):
+    from sensorcast.explain.kernel import explain_any_model
+    from sensorcast.explain.linear import explain_linear
+    from sensorcast.models.linear import BASELINE
+
+    rng = np.random.default_rng(11)
+    feats = list(BASELINE.features) + [f"noise_{i}" for i in range(extra)]
+    data = rng.normal(loc=50, scale=20, size=(60, len(feats)))
+    rows = [("S", i, *map(float, r)) for i, r in enumerate(data)]
+    df = spark.createDataFrame(rows, "station string, seq bigint, " + ", ".join(f"{f} double" for f in feats))
+    explained, background = df.filter("seq < 10"), df.filter("seq >= 10")
+    got = explain_any_model(explained, background, lambda d, keep: BASELINE.score(d, keep=keep), feats)
+    exact = explain_linear(explained, BASELINE, background=background)
+    joined = got.join(exact.select("station", "seq", "horizon", "feature", F.col("phi").alias("exact"),
+                                   F.col("base_value").alias("exact_base")),
+                      ["station", "seq", "horizon", "feature"], "left").toPandas()
+    joined["exact"] = joined["exact"].fillna(0.0)
+    assert len(joined) == 10 * 3 * len(feats)
+    assert np.allclose(joined["phi"], joined["exact"], atol=1e-6)
+    bases = joined.dropna(subset=["exact_base"]).groupby("horizon")["exact_base"].first()
+    assert np.allclose(joined["base_value"], joined["horizon"].map(bases), atol=1e-9)
