@@ -377,6 +377,33 @@ def explain_any_model(spark: SparkSession, root: str) -> DataFrame:
     return _kernel(explained, background, lambda df, keep: BASELINE.score(df, keep=keep), feats)
 
 
+def explain_model(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshot the features, resolve the newest snapshot, and rank features for the best model.
+
+    The best registered model fixes which model is explained; its fitted
+    files are not stored with the tables, so the fixed linear baseline
+    stands in for it.
+    """
+    from sensorcast.plans.explain import explain_model as _explain_model
+
+    work = new_run_dir(spark, "explain_model")
+    copy_table(spark, table_path(root, "feature_catalog"), f"{work}/feature_catalog", "feature_catalog")
+    catalog = _write_snapshot(spark, _features(spark, root), f"{work}/features", f"{work}/feature_catalog")
+    snapshot = _read_snapshot(spark, catalog, f"{work}/features")
+    registry.best_model(_registry(spark, root)).first()
+    return _explain_model(snapshot, BASELINE, 100, 42)
+
+
+def stream_forecast_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Run the streaming forecaster over the stored readings and return the forecast log it wrote."""
+    work = new_run_dir(spark, "stream_forecast_alerts")
+    q = stream.start_forecast_alerts(spark, root, table_path(root, "air_readings"),
+                                     table_path(root, "weather_readings"), _registry(spark, root),
+                                     f"{work}/out", f"{work}/checkpoint")
+    q.awaitTermination()
+    return spark.read.schema(FORECAST_LOG).parquet(f"{work}/out/forecast_log")
+
+
 # ---- alerts and forecast monitoring -------------------------------------------
 
 def _log(spark, root):
