@@ -52,7 +52,12 @@ def feature_summary(df: DataFrame, exclude=("seq",)) -> DataFrame:
 
 
 def feature_summary_approx(df: DataFrame, exclude=("seq",), accuracy: int = 10_000) -> DataFrame:
-    """As ``feature_summary`` with mergeable approximate quartiles (rank error about 1/accuracy)."""
+    """As ``feature_summary`` with mergeable approximate quartiles (rank error about 1/accuracy).
+
+    Each partition folds its (column, value) pairs into one fixed-size
+    sketch per column before the shuffle, so only partition-count x
+    column-count small buffers move, and the merges spread over columns.
+    """
     return _summary(
         df, numeric_columns(df, exclude), lambda v: F.percentile_approx(v, list(QUARTILES), accuracy)
     )

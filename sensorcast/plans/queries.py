@@ -267,7 +267,7 @@ def forecast_latest(spark: SparkSession, root: str) -> DataFrame:
 def _train_frame(spark, root):
     rows = _split_train_test(_training_rows(_features(spark, root)))
     feats = feature_names(rows)
-    train = rows.filter(F.col("split") == "train")
+    train = rows.filter(F.col("split") == "train").select("station", "seq", *feats, *HORIZON_LABELS).persist()
     return _impute_mean(train, fit_means(train, feats)), feats
 
 
@@ -279,10 +279,12 @@ def train_ridge(spark: SparkSession, root: str) -> DataFrame:
     """
     rows = _training_rows(_features(spark, root))
     feats = feature_names(rows)
+    rows = rows.select("station", "seq", *feats, *HORIZON_LABELS).persist()
     means = fit_means(rows, feats)
     filled = _impute_mean(rows, means)
     scaler = fit_scaler(filled, feats)
     model = fit_ridge(_standardize(filled, scaler), feats, LABELS, scaler=scaler)
+    rows.unpersist()
     coefs = coefficient_table(spark, model)
     work = new_run_dir(spark, "train_ridge")
     coefs.write.parquet(f"{work}/model/coefficients")
