@@ -27,4 +27,4 @@ expl AS (SELECT s.station, s.seq, '24h' AS horizon, 'aqi' AS feature, s.aqi AS v
 SELECT station, seq, horizon,
        CAST(row_number() OVER w AS INTEGER) AS step, feature, phi, base_value,
        base_value + sum(phi) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_total
-FROM expl WINDOW w AS (PARTITION BY station, seq, horizon ORDER BY abs(phi) DESC, feature)
+FROM expl WINDOW w AS (PARTITION BY station, seq, horizon ORDER BY round_even(abs(phi), 9) DESC, feature)
