@@ -41,7 +41,8 @@ from sensorcast.plans.inference import forecast_rows, run_inference as _run_infe
 from sensorcast.plans.training import LABELS, backfill_and_train as _backfill_and_train
 from sensorcast.plans.training import train_and_compare as _train_and_compare
 from sensorcast.sources.payloads import AIR_ROWS, flatten_air_payloads, flatten_weather_payloads
-from sensorcast.sources.store import append, copy_table, ingest, read_feature_snapshot as _read_snapshot
+from sensorcast.sources.store import append, append_if_any, copy_table, ingest
+from sensorcast.sources.store import read_feature_snapshot as _read_snapshot
 from sensorcast.sources.store import write_feature_snapshot as _write_snapshot
 from sensorcast.sources.tables import FORECAST_LOG, read_table, table_path
 from sensorcast.streaming import jobs as stream
@@ -428,7 +429,7 @@ def alert_feed(spark: SparkSession, root: str) -> DataFrame:
     """All alerts of the forecast log; they are appended to an alert log when there are any."""
     alerts = al.alerts_of_log(_log(spark, root))
     work = new_run_dir(spark, "alert_feed")
-    append(alerts, f"{work}/alert_log") if not alerts.isEmpty() else None
+    append_if_any(alerts, f"{work}/alert_log")
     return alerts
 
 
