@@ -86,9 +86,8 @@ def exact_copies(docs: DataFrame, filter_bits: int = 1 << 26) -> DataFrame:
     )
     candidates = flagged.filter("possible")
     order = F.struct(-F.col("n_chars"), F.col("doc_id").isNull(), F.col("doc_id"), F.col("row_id"))
-    groups = candidates.groupBy("text_sha256").agg(
-        F.min(order).alias("first"), F.count("*").alias("group_size")
-    )
+    # Written out, so that the join below deals both sides anew and can split a large group's rows.
+    groups = durable(candidates.groupBy("text_sha256").agg(F.min(order).alias("first"), F.count("*").alias("group_size")))
     grouped = candidates.join(groups, "text_sha256").select(
         "doc_id", F.col("first.doc_id").alias("keep_id"), "group_size",
         (F.col("row_id") == F.col("first.row_id")).alias("kept"), "text_sha256",

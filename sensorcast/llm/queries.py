@@ -11,8 +11,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorcast.llm.exact import exact_copies as _exact_copies
+from sensorcast.llm.language import identify_languages as _identify_languages
+from sensorcast.llm.lines import remove_repeated_lines
+from sensorcast.llm.mixing import mix_sources
 from sensorcast.llm.packing import pack_documents as _pack_documents
 from sensorcast.llm.tokens import count_tokens as _count_tokens
+from sensorcast.llm.topk import top_inner_products, whole_vectors
+from sensorcast.llm.toxicity import score_toxicity as _score_toxicity
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -37,3 +42,29 @@ def token_counts(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Where each piece of every document lies in sequences of 4096 tokens."""
     return _pack_documents(_documents(spark, root), word_tokenizer())
+
+
+def languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learned from two thirds of them."""
+    return _identify_languages(_documents(spark, root))
+
+
+def toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every document is toxic, learned from four fifths of the labels."""
+    return _score_toxicity(_documents(spark, root), spark.read.parquet(f"{root}/labels.parquet"))
+
+
+def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Every document as often, and at the place, that the tempered mix of sources gives it."""
+    return mix_sources(_documents(spark, root)).select("doc_id", "source", "pass", "position")
+
+
+def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's text without the lines that recur across sources."""
+    return remove_repeated_lines(_documents(spark, root)).select("doc_id", "lines_removed", "text")
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 largest inner products of every twentieth vector with all others."""
+    vectors = whole_vectors(spark.read.parquet(f"{root}/embeddings.parquet"))
+    return top_inner_products(vectors.filter("vec_id % 20 = 0"), vectors)
