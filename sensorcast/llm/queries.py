@@ -14,7 +14,9 @@ from sensorcast.llm.exact import exact_copies as _exact_copies
 from sensorcast.llm.language import identify_languages as _identify_languages
 from sensorcast.llm.lines import remove_repeated_lines
 from sensorcast.llm.mixing import mix_sources
+from sensorcast.llm.nearcopies import near_copies as _near_copies
 from sensorcast.llm.packing import pack_documents as _pack_documents
+from sensorcast.llm.passages import passage_digests
 from sensorcast.llm.tokens import count_tokens as _count_tokens
 from sensorcast.llm.topk import top_inner_products, whole_vectors
 from sensorcast.llm.toxicity import score_toxicity as _score_toxicity
@@ -68,3 +70,13 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 20 largest inner products of every twentieth vector with all others."""
     vectors = whole_vectors(spark.read.parquet(f"{root}/embeddings.parquet"))
     return top_inner_products(vectors.filter("vec_id % 20 = 0"), vectors)
+
+
+def near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near copies that every document belongs to, and which one of each group stays."""
+    return _near_copies(_documents(spark, root)).select("doc_id", "group_id", "group_size", "kept")
+
+
+def documents_without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document is left without passages of 35 words or more that recur."""
+    return passage_digests(_documents(spark, root))
