@@ -21,10 +21,10 @@ from sensorcast.llm.queries import word_tokenizer
 
 def keep_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents in no language, and name the language where it was missing."""
-    rows = docs.select("doc_id", "text", "lang", F.struct(*docs.columns).alias("doc"))
-    found = predict_language(rows, learn_profiles(docs)).filter(F.col("lang_pred") != UNKNOWN)
-    return found.select(*[
-        F.coalesce("lang", "lang_pred").alias(c) if c == "lang" else F.col("doc").getField(c).alias(c) for c in docs.columns])
+    others = F.struct(*[c for c in docs.columns if c != "text"]).alias("doc")  # whatever their names
+    found = predict_language(docs.select("text", others), learn_profiles(docs)).filter(F.col("lang_pred") != UNKNOWN)
+    named = {"text": F.col("text"), "lang": F.coalesce("doc.lang", "lang_pred").alias("lang")}
+    return found.select(*[named.get(c, F.col("doc").getField(c).alias(c)) for c in docs.columns])
 
 
 def clean_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

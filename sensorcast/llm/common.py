@@ -29,10 +29,12 @@ def durable(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that each holds about ``max_bytes`` of ``column``, one row at least.
 
     Python objects made from a batch then stay small however long the texts are.
+    Memory that Arrow would keep for later goes back after each batch, as Python
+    workers stay alive, idle, beside the next jobs.
     """
     for batch in batches:
         start = size = 0
@@ -43,6 +45,8 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 8 <<
             size += n
         if batch.num_rows > start:
             yield batch.slice(start)
+        del batch
+        pa.default_memory_pool().release_unused()
 
 
 def written(df: DataFrame, name: str) -> DataFrame:

@@ -24,8 +24,9 @@ CHUNK = 1 << 16
 OVERLAP = 1 << 10
 #: Characters before the end of a chunk whose words may still depend on what follows.
 MARGIN = 64
-#: Distinct words whose tokens a Python worker remembers.
-MEMO = 1 << 20
+#: Distinct words whose tokens a Python worker remembers, and those it encodes at once.
+MEMO = 1 << 19
+LEARNED_AT_ONCE = 1 << 13
 
 #: A split pattern none of whose matches holds white space.
 SPACELESS_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -106,8 +107,6 @@ class JsonTokenizer:
         Runs of letters are encoded in one string; each gives one token that
         ends a word.
         """
-        if len(self.memo) > MEMO:
-            self.memo.clear()
         stems = {w: w.rstrip(".,;:!?") for w in words}
         letters = list({s for s in stems.values() if s.isalpha()})
         ids = np.frombuffer(self._plain([" ".join(letters)])[0], "<u4")
@@ -135,12 +134,11 @@ class JsonTokenizer:
                 plain.append(i)
         for i, ids in zip(plain, self._plain([texts[i] for i in plain])):
             out[i] = ids
-        new = set().union(*split.values()).difference(self.memo) if split else ()
-        if new:
-            size = len(self.memo)
-            self._learn(list(new))
-            if len(self.memo) < size:  # it was emptied meanwhile
-                self._learn(list(set().union(*split.values()).difference(self.memo)))
+        if len(self.memo) > MEMO:
+            self.memo.clear()
+        new = list(set().union(*split.values()).difference(self.memo))
+        for k in range(0, len(new), LEARNED_AT_ONCE):
+            self._learn(new[k : k + LEARNED_AT_ONCE])
         for i, words in split.items():
             out[i] = b"".join(map(self.memo.__getitem__, words))
         return out
