@@ -205,10 +205,9 @@ def training_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def impute_mean(spark: SparkSession, root: str) -> DataFrame:
-    """Training rows with missing features filled by the training-split means."""
-    rows = _split_train_test(_training_rows(_features(spark, root)))
-    feats = feature_names(rows)
-    return _impute_mean(rows, fit_means(rows.filter(F.col("split") == "train"), feats))
+    """Training rows with missing features filled by their means."""
+    rows = _training_rows(_features(spark, root))
+    return _impute_mean(rows, fit_means(rows, feature_names(rows)))
 
 
 def sanitize_values(spark: SparkSession, root: str) -> DataFrame:
@@ -216,10 +215,9 @@ def sanitize_values(spark: SparkSession, root: str) -> DataFrame:
 
 
 def standardize(spark: SparkSession, root: str) -> DataFrame:
-    """Training rows, imputed, z-scored with training-split means and population deviations."""
+    """Training rows, imputed, each feature with mean 0 and population deviation 1."""
     rows = impute_mean(spark, root)
-    feats = feature_names(rows)
-    return _standardize(rows, fit_scaler(rows.filter(F.col("split") == "train"), feats))
+    return _standardize(rows, fit_scaler(rows, feature_names(rows)))
 
 
 def split_train_test(spark: SparkSession, root: str) -> DataFrame:
@@ -266,10 +264,12 @@ def forecast_latest(spark: SparkSession, root: str) -> DataFrame:
 # ---- training -----------------------------------------------------------------
 
 def _train_frame(spark, root):
-    rows = _split_train_test(_training_rows(_features(spark, root)))
+    """All training rows with gaps filled, the feature names and the means that fill them."""
+    rows = _training_rows(_features(spark, root))
     feats = feature_names(rows)
-    train = rows.filter(F.col("split") == "train").select("station", "seq", *feats, *HORIZON_LABELS).persist()
-    return _impute_mean(train, fit_means(train, feats)), feats
+    train = rows.select("station", "seq", *feats, *HORIZON_LABELS).persist()
+    means = fit_means(train, feats)
+    return _impute_mean(train, means), feats, means
 
 
 def train_ridge(spark: SparkSession, root: str) -> DataFrame:
@@ -304,14 +304,14 @@ def _tree_importances(spark, forecaster) -> DataFrame:
 
 def train_random_forest(spark: SparkSession, root: str) -> DataFrame:
     """Forest per horizon; returns each horizon's split-gain feature importances."""
-    train, feats = _train_frame(spark, root)
+    train, feats, _ = _train_frame(spark, root)
     model = fit_random_forest(train, feats, LABELS)
     model.save(f"{new_run_dir(spark, 'train_random_forest')}/model")
     return _tree_importances(spark, model)
 
 
 def train_boosted_trees(spark: SparkSession, root: str) -> DataFrame:
-    train, feats = _train_frame(spark, root)
+    train, feats, _ = _train_frame(spark, root)
     model = fit_boosted_trees(train, feats, LABELS)
     model.save(f"{new_run_dir(spark, 'train_boosted_trees')}/model")
     return _tree_importances(spark, model)
@@ -324,10 +324,14 @@ def train_and_compare(spark: SparkSession, root: str) -> DataFrame:
 
 
 def backfill_and_train(spark: SparkSession, root: str) -> DataFrame:
+    """Features over the whole span of the air feed, then one trained model per family."""
     work = new_run_dir(spark, "backfill_and_train")
     copy_table(spark, table_path(root, "model_registry"), f"{work}/model_registry", "model_registry")
     copy_table(spark, table_path(root, "feature_catalog"), f"{work}/feature_catalog", "feature_catalog")
-    return _backfill_and_train(spark, _air(spark, root), _weather(spark, root), "2024-01-01", "2025-01-01", work)
+    air = _air(spark, root)
+    span = air.agg(F.min("timestamp").cast("date").alias("first"), F.max("timestamp").cast("date").alias("last")).first()
+    end = span["last"] + dt.timedelta(days=1)
+    return _backfill_and_train(spark, air, _weather(spark, root), str(span["first"]), str(end), work)
 
 
 # ---- explanations -------------------------------------------------------------
@@ -361,12 +365,12 @@ def explain_trees(spark: SparkSession, root: str) -> DataFrame:
     """Exact tree attributions for every feature row, from a forest fitted on the training rows."""
     from sensorcast.explain.trees import explain_trees as _explain_trees, read_ensemble
 
-    train, feats = _train_frame(spark, root)
+    train, feats, means = _train_frame(spark, root)
     model = fit_random_forest(train, feats, LABELS, **EXPLAINED_FOREST)
     path = f"{new_run_dir(spark, 'explain_trees')}/model"
     model.save(path)
     ensembles = {h: read_ensemble(spark, f"{path}/{h}") for h in model.models}
-    return _explain_trees(_sanitize_values(_features(spark, root)), ensembles, feats)
+    return _explain_trees(_impute_mean(_features(spark, root), means), ensembles, feats)
 
 
 def explain_any_model(spark: SparkSession, root: str) -> DataFrame:

@@ -76,3 +76,28 @@ def test_alert_stream_restart_adds_nothing(spark, tmp_path):
     start_alert_feed(spark, str(src), out, ckpt).awaitTermination()
     assert spark.read.parquet(out).filter(F.col("run_id") == 1).count() == first
     assert spark.read.parquet(out).count() == first
+
+
+def test_alert_stream_reads_folders_of_parts_and_late_forecasts(spark, tmp_path):
+    from sensorcast.sources.tables import FORECAST_LOG
+    from sensorcast.streaming.jobs import start_alert_feed
+
+    src, out, ckpt = tmp_path / "in", str(tmp_path / "alerts"), str(tmp_path / "ckpt")
+    june = (1, "S", dt.datetime(2024, 6, 1), 250.0, 120.0, 90.0, "m", "v", 100.0)
+    january = (2, "S", dt.datetime(2024, 1, 1), 250.0, 120.0, 90.0, "m", "v", 100.0)
+    for rows in ([june], [january, june]):
+        spark.createDataFrame(rows, FORECAST_LOG).write.mode("append").parquet(f"{src}/forecast_log.parquet")
+        start_alert_feed(spark, str(src), out, ckpt).awaitTermination()
+    assert {r["run_id"]: r["count"] for r in spark.read.parquet(out).groupBy("run_id").count().collect()} == {1: 4, 2: 4}
+
+
+def test_every_station_with_joined_readings_is_forecast(spark, data_dir, tmp_path):
+    from sensorcast.operators.join import join_nearest_hour
+    from sensorcast.plans.inference import run_inference
+    from sensorcast.sources.tables import read_table
+
+    air, weather, registry = (read_table(spark, f"{data_dir}/sf0.001", n)
+                              for n in ("air_readings", "weather_readings", "model_registry"))
+    found = run_inference(spark, air, weather, registry, "2030-01-01 00:00:00", str(tmp_path), 1)
+    stations = join_nearest_hour(air, weather).filter("aqi is not null").select("station").distinct()
+    assert sorted(r["station"] for r in found.collect()) == sorted(r["station"] for r in stations.collect())
