@@ -11,6 +11,7 @@ doubled, up to the rest of the text.
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -25,8 +26,10 @@ OVERLAP = 1 << 10
 #: Characters before the end of a chunk whose words may still depend on what follows.
 MARGIN = 64
 #: Distinct words whose tokens a Python worker remembers, and those it encodes at once.
-MEMO = 1 << 19
+MEMO = 1 << 18
 LEARNED_AT_ONCE = 1 << 13
+#: Bytes of text whose words a worker holds at once.
+TEXT_BYTES = 1 << 20
 
 #: A split pattern none of whose matches holds white space.
 SPACELESS_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -76,6 +79,8 @@ class JsonTokenizer:
     """A tokenizer of the ``tokenizers`` library, from the content of its JSON file."""
 
     def __init__(self, content: bytes):
+        # Spark runs a task per core; threads of the library's own would each keep memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(content.decode())
@@ -190,7 +195,7 @@ def map_token_ids(docs: DataFrame, tokenizer_path: str, rows, schema: str) -> Da
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load(content.value)
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", TEXT_BYTES):
             texts = [t or "" for t in batch.column("text").to_pylist()]
             yield rows(batch.column("doc_id"), texts, tokenizer.encode(texts))
 
