@@ -13,6 +13,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorcast.operators.prepare import sanitize_values
+
 HORIZONS = ("24h", "48h", "72h")
 
 
@@ -24,6 +26,7 @@ class LinearForecaster:
     intercepts: dict[str, float]
     coefficients: dict[str, dict[str, float]]
     scaler: dict[str, tuple[float, float]] = field(default_factory=dict)
+    version: str | None = None
 
     @property
     def features(self) -> list[str]:
@@ -34,6 +37,10 @@ class LinearForecaster:
                     seen.append(f)
         return seen
 
+    def complete(self, df: DataFrame) -> DataFrame:
+        """``df`` with missing and infinite values of the model's features set to 0."""
+        return sanitize_values(df, [f for f in self.features if f in df.columns])
+
     def prediction(self, df: DataFrame, horizon: str):
         expr = F.lit(float(self.intercepts[horizon]))
         for feat, coef in self.coefficients[horizon].items():

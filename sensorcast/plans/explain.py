@@ -12,13 +12,17 @@ from pyspark.sql import DataFrame
 
 from sensorcast.explain import linear as xl
 from sensorcast.explain.kernel import explain_any_model
+from sensorcast.explain.stored import explain_stored_model
 from sensorcast.explain.trees import explain_trees
 from sensorcast.models.linear import LinearForecaster
-from sensorcast.operators.prepare import sample_rows, sanitize_values
+from sensorcast.models.stored import StoredModel
+from sensorcast.operators.prepare import sample_rows
 
 
 def attribute(model, sample: DataFrame, background: DataFrame | None = None, ensembles=None) -> DataFrame:
     """Attributions of ``model`` on ``sample`` with the explainer that fits its type."""
+    if isinstance(model, StoredModel):
+        return explain_stored_model(sample, model)
     if isinstance(model, LinearForecaster):
         return xl.explain_linear(sample, model, background=background)
     if ensembles is not None:
@@ -29,6 +33,6 @@ def attribute(model, sample: DataFrame, background: DataFrame | None = None, ens
 
 def explain_model(snapshot: DataFrame, model, sample_size: int = 100, seed: int = 42, ensembles=None) -> DataFrame:
     """Importance ranking per horizon from attributions on a seeded sample of ``snapshot``."""
-    sample = sanitize_values(sample_rows(snapshot, sample_size, seed))
+    sample = model.complete(sample_rows(snapshot, sample_size, seed))
     attributions = attribute(model, sample, ensembles=ensembles)
     return xl.feature_importance(attributions)

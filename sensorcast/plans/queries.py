@@ -16,13 +16,18 @@ from pyspark.sql import functions as F
 
 from sensorcast.explain import linear as xl
 from sensorcast.functions.bands import band_color, band_label, band_name
+from sensorcast.functions.formulas import mean_of_present
 from sensorcast.models.linear import BASELINE, coefficient_table, fit_ridge
+from sensorcast.models.stored import StoredModel, load_best_model
 from sensorcast.models.trees import fit_boosted_trees, fit_random_forest
+from sensorcast.functions.times import parse_reading_time
 from sensorcast.operators import alerts as al
 from sensorcast.operators import forecasts as fc
 from sensorcast.operators import profile, readings, registry
+from sensorcast.operators.accuracy import forecast_accuracy as _forecast_accuracy
 from sensorcast.operators.catalog import resolve_snapshot, snapshot_retention as _snapshot_retention
-from sensorcast.operators.features import HORIZON_LABELS, build_features as _build_features
+from sensorcast.operators.correlation import correlations
+from sensorcast.operators.features import FEATURES, HORIZON_LABELS, build_features as _build_features
 from sensorcast.operators.join import join_nearest_hour as _join_nearest_hour
 from sensorcast.operators.prepare import (
     align_features as _align_features,
@@ -40,13 +45,14 @@ from sensorcast.operators.prepare import (
 from sensorcast.plans.inference import forecast_rows, run_inference as _run_inference
 from sensorcast.plans.training import LABELS, backfill_and_train as _backfill_and_train
 from sensorcast.plans.training import train_and_compare as _train_and_compare
+from sensorcast.sources.compact import compact
 from sensorcast.sources.payloads import AIR_ROWS, flatten_air_payloads, flatten_weather_payloads
 from sensorcast.sources.store import append, append_if_any, copy_table, ingest
 from sensorcast.sources.store import read_feature_snapshot as _read_snapshot
 from sensorcast.sources.store import write_feature_snapshot as _write_snapshot
 from sensorcast.sources.tables import FORECAST_LOG, read_table, table_path
 from sensorcast.streaming import jobs as stream
-from sensorcast.workspace import new_run_dir
+from sensorcast.workspace import new_run_dir, saved
 
 LOOKBACK_AS_OF = "2024-07-01 00:00:00"
 FRESHNESS_AS_OF = "2025-01-01 00:00:00"
@@ -249,16 +255,61 @@ def score_batch(spark: SparkSession, root: str) -> DataFrame:
     return BASELINE.score(_sanitized(spark, root), keep=["station", "seq"])
 
 
+def _log_forecasts(spark: SparkSession, latest: DataFrame, model, job: str) -> DataFrame:
+    """Forecast from the newest feature rows, append the forecasts to a log and return them from there."""
+    path = f"{new_run_dir(spark, job)}/forecast_log"
+    run_id = int(dt.datetime.now().strftime("%Y%m%d%H%M%S"))
+    append(forecast_rows(latest, model, run_id).drop("predicted_aqi_3day_avg"), path)
+    return spark.read.schema(FORECAST_LOG).parquet(path)
+
+
 def forecast_latest(spark: SparkSession, root: str) -> DataFrame:
     """Forecast from each station's newest feature row; the forecasts are appended to a log."""
-    latest = readings.latest_reading(_sanitized(spark, root))
-    run_id = int(dt.datetime.now().strftime("%Y%m%d%H%M%S"))
-    out = forecast_rows(latest, BASELINE, BASELINE.name, None, run_id).withColumn(
-        "current_aqi", F.col("current_aqi"))
-    work = new_run_dir(spark, "forecast_latest")
-    append(out.drop("predicted_aqi_3day_avg"), f"{work}/forecast_log")
-    return out.select("station", "timestamp", "predicted_aqi_24h", "predicted_aqi_48h", "predicted_aqi_72h",
-                      "predicted_aqi_3day_avg", "current_aqi", "model_used")
+    logged = _log_forecasts(spark, readings.latest_reading(_features(spark, root)), BASELINE, "forecast_latest")
+    days = [F.col(f"predicted_aqi_{h}") for h in ("24h", "48h", "72h")]
+    return logged.select("station", "timestamp", *days, mean_of_present(*days).alias("predicted_aqi_3day_avg"),
+                         "current_aqi", "model_used")
+
+
+def _stored_model(spark: SparkSession, root: str, family: str | None = None) -> StoredModel | None:
+    return load_best_model(_registry(spark, root), read_table(spark, root, "stored_models"),
+                           read_table(spark, root, "tree_nodes"), family)
+
+
+def forecast_with_stored_model(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast every station with the best registered model whose file is stored, and log the forecasts.
+
+    Without a stored model there are no forecasts.
+    """
+    model = _stored_model(spark, root)
+    columns = ["station", "timestamp", "predicted_aqi_24h", "predicted_aqi_48h", "predicted_aqi_72h", "current_aqi"]
+    if model is None:
+        return spark.createDataFrame([], FORECAST_LOG).select(*columns, F.lit("").alias("model_file"))
+    latest = readings.latest_reading(_features(spark, root))
+    logged = _log_forecasts(spark, latest, model, "forecast_with_stored_model")
+    return logged.select(*columns, F.lit(model.file).alias("model_file"))
+
+
+def partial_dependence(spark: SparkSession, root: str) -> DataFrame:
+    """How the best stored model's mean forecasts move with each of its features."""
+    from sensorcast.explain.stored import partial_dependence as _partial_dependence
+
+    return _partial_dependence(_features(spark, root), _need_stored_model(spark, root))
+
+
+def explain_stored_forest(spark: SparkSession, root: str) -> DataFrame:
+    """Exact attributions of every forecast of the best stored forest."""
+    from sensorcast.explain.stored import explain_stored_model
+
+    return explain_stored_model(_features(spark, root), _need_stored_model(spark, root, "RandomForest_MultiOutput"))
+
+
+def _need_stored_model(spark: SparkSession, root: str, family: str | None = None) -> StoredModel:
+    model = _stored_model(spark, root, family)
+    if model is None:
+        raise ValueError(f"no registered {family or 'model'} has a stored file")
+    return model
+
 
 
 # ---- training -----------------------------------------------------------------
@@ -385,11 +436,9 @@ def explain_any_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def explain_model(spark: SparkSession, root: str) -> DataFrame:
-    """Snapshot the features, resolve the newest snapshot, and rank features for the best model.
+    """Snapshot the features, load the newest snapshot, and rank features for the best stored model.
 
-    The best registered model fixes which model is explained; its fitted
-    files are not stored with the tables, so the fixed linear baseline
-    stands in for it.
+    Where no registered model is stored, the fixed linear baseline is explained.
     """
     from sensorcast.plans.explain import explain_model as _explain_model
 
@@ -397,18 +446,7 @@ def explain_model(spark: SparkSession, root: str) -> DataFrame:
     copy_table(spark, table_path(root, "feature_catalog"), f"{work}/feature_catalog", "feature_catalog")
     catalog = _write_snapshot(spark, _features(spark, root), f"{work}/features", f"{work}/feature_catalog")
     snapshot = _read_snapshot(spark, catalog, f"{work}/features")
-    registry.best_model(_registry(spark, root)).first()
-    return _explain_model(snapshot, BASELINE, 100, 42)
-
-
-def stream_forecast_alerts(spark: SparkSession, root: str) -> DataFrame:
-    """Run the streaming forecaster over the stored readings and return the forecast log it wrote."""
-    work = new_run_dir(spark, "stream_forecast_alerts")
-    q = stream.start_forecast_alerts(spark, root, table_path(root, "air_readings"),
-                                     table_path(root, "weather_readings"), _registry(spark, root),
-                                     f"{work}/out", f"{work}/checkpoint")
-    q.awaitTermination()
-    return spark.read.schema(FORECAST_LOG).parquet(f"{work}/out/forecast_log")
+    return _explain_model(snapshot, _stored_model(spark, root) or BASELINE, 100, 42)
 
 
 # ---- alerts and forecast monitoring -------------------------------------------
@@ -486,9 +524,9 @@ def version_fields(spark: SparkSession, root: str) -> DataFrame:
 # ---- composite jobs -----------------------------------------------------------
 
 def run_inference(spark: SparkSession, root: str) -> DataFrame:
-    work = new_run_dir(spark, "run_inference")
-    return _run_inference(spark, _air(spark, root), _weather(spark, root), _registry(spark, root),
-                          INFERENCE_AS_OF, work, run_id=int(dt.datetime.now().strftime("%Y%m%d%H%M%S")))
+    """Forecast all stations with the best stored model, or the fixed baseline where none is stored."""
+    return _run_inference(_air(spark, root), _weather(spark, root), INFERENCE_AS_OF, new_run_dir(spark, "run_inference"),
+                          int(dt.datetime.now().strftime("%Y%m%d%H%M%S")), _stored_model(spark, root) or BASELINE)
 
 
 def monitor_dashboard(spark: SparkSession, root: str) -> DataFrame:
@@ -543,3 +581,41 @@ def stream_alert_feed(spark: SparkSession, root: str) -> DataFrame:
     from sensorcast.sources.store import read_or_empty
     alerts_schema = al.alert_feed(spark.createDataFrame([], FORECAST_LOG)).schema
     return read_or_empty(spark, f"{work}/alert_log", alerts_schema).select(*alerts_schema.fieldNames())
+
+
+def _stream_forecasts(spark: SparkSession, root: str, model) -> str:
+    work = new_run_dir(spark, "stream_forecast_alerts")
+    stream.start_forecast_alerts(spark, root, f"{work}/out", f"{work}/checkpoint", model).awaitTermination()
+    return f"{work}/out"
+
+
+def stream_forecast_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast stations with the best stored model as readings arrive; returns the forecast log."""
+    out = _stream_forecasts(spark, root, _stored_model(spark, root) or BASELINE)
+    return spark.read.schema(FORECAST_LOG).parquet(f"{out}/forecast_log")
+
+
+def stream_baseline_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast stations with the fixed baseline as readings arrive; returns each station's standing forecast."""
+    return stream.standing_forecasts(spark, _stream_forecasts(spark, root, BASELINE))
+
+
+# ---- upkeep and checks of forecasts and readings ------------------------------
+
+def forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Errors of the logged forecasts by model family, month and horizon."""
+    return _forecast_accuracy(_log(spark, root), _air(spark, root))
+
+
+def compact_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Rewrite both reading tables by date without redelivered rows; returns rows read and kept per date."""
+    work = new_run_dir(spark, "compact_readings")
+    air = compact(_air(spark, root), F.col("timestamp"), f"{work}/air_readings")
+    weather = compact(_weather(spark, root), parse_reading_time(F.col("timestamp")), f"{work}/weather_readings")
+    return air.select(F.lit("air").alias("feed"), "*").unionAll(weather.select(F.lit("weather").alias("feed"), "*"))
+
+
+def feature_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Correlations of all features with each other and with the three labels."""
+    columns = [*FEATURES, *HORIZON_LABELS]
+    return correlations(saved(_features(spark, root).select(*columns), "feature_correlation"), columns)

@@ -94,6 +94,36 @@ FEATURE_CATALOG = T.StructType(
     ]
 )
 
+STORED_MODELS = T.StructType(
+    [
+        T.StructField("model_id", T.LongType()),
+        T.StructField("model_file", T.StringType()),
+        T.StructField("features", T.ArrayType(T.StringType())),
+        T.StructField("fill_values", T.ArrayType(T.DoubleType())),
+        T.StructField("deviations", T.ArrayType(T.DoubleType())),
+    ]
+    + [
+        T.StructField(name, kind)
+        for h in HORIZONS
+        for name, kind in ((f"intercept_{h}", T.DoubleType()), (f"coefficients_{h}", T.ArrayType(T.DoubleType())))
+    ]
+)
+
+TREE_NODES = T.StructType(
+    [
+        T.StructField("node_id", T.LongType()),
+        T.StructField("tree_id", T.LongType()),
+        T.StructField("model_id", T.LongType()),
+        T.StructField("horizon", T.StringType()),
+        T.StructField("left_id", T.LongType()),
+        T.StructField("right_id", T.LongType()),
+        T.StructField("feature", T.StringType()),
+        T.StructField("threshold", T.DoubleType()),
+        T.StructField("value", T.DoubleType()),
+        T.StructField("cover", T.DoubleType()),
+    ]
+)
+
 SCHEMAS = {
     "air_readings": AIR_READINGS,
     "weather_readings": WEATHER_READINGS,
@@ -102,6 +132,8 @@ SCHEMAS = {
     "forecast_log": FORECAST_LOG,
     "model_registry": MODEL_REGISTRY,
     "feature_catalog": FEATURE_CATALOG,
+    "stored_models": STORED_MODELS,
+    "tree_nodes": TREE_NODES,
 }
 
 

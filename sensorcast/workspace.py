@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -28,3 +28,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run of ``job``."""
     return f"{checkpoint_root(spark)}/sensorcast/{job}/{uuid.uuid4().hex}"
+
+
+def saved(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a fresh folder and read it back, so that several steps share one computation."""
+    path = f"{new_run_dir(df.sparkSession, job)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -96,8 +96,27 @@ def test_every_station_with_joined_readings_is_forecast(spark, data_dir, tmp_pat
     from sensorcast.plans.inference import run_inference
     from sensorcast.sources.tables import read_table
 
-    air, weather, registry = (read_table(spark, f"{data_dir}/sf0.001", n)
-                              for n in ("air_readings", "weather_readings", "model_registry"))
-    found = run_inference(spark, air, weather, registry, "2030-01-01 00:00:00", str(tmp_path), 1)
+    air, weather = (read_table(spark, f"{data_dir}/sf0.001", n) for n in ("air_readings", "weather_readings"))
+    found = run_inference(air, weather, "2030-01-01 00:00:00", str(tmp_path), 1)
     stations = join_nearest_hour(air, weather).filter("aqi is not null").select("station").distinct()
     assert sorted(r["station"] for r in found.collect()) == sorted(r["station"] for r in stations.collect())
+
+
+def test_standing_forecasts_do_not_depend_on_batches_or_restarts(spark, data_dir, tmp_path):
+    from sensorcast.models.linear import BASELINE
+    from sensorcast.plans.queries import stream_baseline_forecasts
+    from sensorcast.sources.tables import read_table
+    from sensorcast.streaming.jobs import standing_forecasts, start_forecast_alerts
+
+    src, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    for part in (0, 1):  # the second half holds late rows and weather for earlier readings
+        for name in ("air_readings", "weather_readings"):
+            rows = read_table(spark, f"{data_dir}/sf0.001", name).filter(F.col("seq") % 2 == part)
+            rows.write.mode("append").parquet(f"{src}/{name}.parquet")
+        start_forecast_alerts(spark, src, out, ckpt, BASELINE).awaitTermination()
+    start_forecast_alerts(spark, src, out, ckpt, BASELINE).awaitTermination()
+    found, at_once = (
+        df.toPandas().sort_values("station").reset_index(drop=True)
+        for df in (standing_forecasts(spark, out), stream_baseline_forecasts(spark, f"{data_dir}/sf0.001"))
+    )
+    assert len(found) and found.to_dict("records") == at_once.to_dict("records")
