@@ -62,6 +62,30 @@ def test_matches_brute_force_with_repeated_features():
         assert np.allclose(tree_shap(t, x).sum(axis=1) + expected_value([t]), predict([t], x), atol=1e-12)
 
 
+def test_deep_trees_add_up():
+    rng = np.random.default_rng(5)
+    t = _random_tree(rng, 15, 20)
+    x = rng.normal(size=(50, 20))
+    assert np.allclose(tree_shap(t, x).sum(axis=1) + expected_value([t]), predict([t], x), atol=1e-12)
+
+
+def test_the_explained_forest_has_the_size_that_forests_are_trained_with(spark, data_dir, monkeypatch):
+    from sensorcast.models import trees
+    from sensorcast.plans import queries
+
+    fitted = []
+
+    def fit(*args, **settings):
+        fitted.append(fit_random_forest(*args, **settings))
+        return fitted[0]
+
+    monkeypatch.setattr(trees, "FOREST_PARAMS", {**trees.FOREST_PARAMS, "numTrees": 3, "maxDepth": 2})
+    monkeypatch.setattr(queries, "fit_random_forest", fit)
+    long = queries.explain_trees(spark, f"{data_dir}/sf0.001")
+    assert {(m.getNumTrees, m.getOrDefault("maxDepth")) for m in fitted[0].models.values()} == {(3, 2)}
+    assert long.select("horizon").distinct().count() == 3
+
+
 def test_mllib_forest_attributions_add_up(spark, tmp_path):
     rng = np.random.default_rng(3)
     n = 400
