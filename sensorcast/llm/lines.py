@@ -6,7 +6,7 @@ estimate lies near the threshold are counted exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorcast.llm.common import durable
@@ -14,8 +14,12 @@ from sensorcast.llm.common import durable
 #: An estimate within this factor of the threshold is checked by an exact count.
 NEAR = 1.25
 SKETCH_BITS = 10
+BLANKS = " \t\n\v\f\r"
 
 
+def _bare(line: Column) -> Column:
+    return F.btrim(line, F.lit(BLANKS))
+
 
 def repeated_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     """``line`` and ``first_id``, the smallest doc_id, of lines on ``min_sites`` sites, from (line, site, doc_id)."""
@@ -46,8 +50,8 @@ def remove_repeated_lines(docs: DataFrame, min_sites: int = 8, min_chars: int =
     numbered = docs.select(
         "doc_id", F.coalesce(F.col("source").cast("string"), F.lit("")).alias("site"),
         F.explode(F.array_distinct(F.transform(
-            F.filter(F.split("text", "\n"), lambda line: F.length(F.trim(line)) >= min_chars),
-            lambda line: F.xxhash64(F.trim(line))))).alias("line"),
+            F.filter(F.split("text", "\n"), lambda line: F.length(_bare(line)) >= min_chars),
+            lambda line: F.xxhash64(_bare(line))))).alias("line"),
     )
     lines = durable(numbered)
     repeated = durable(repeated_lines(lines, min_sites))
@@ -58,7 +62,7 @@ def remove_repeated_lines(docs: DataFrame, min_sites: int = 8, min_chars: int =
     rows = docs.select(F.struct(*docs.columns).alias("row")).join(
         removals, F.col("row.doc_id").eqNullSafe(F.col("id")), "left")
     old = F.col("row.text")
-    stays = F.filter(F.split(old, "\n"), lambda line: ~F.array_contains("gone", F.xxhash64(F.trim(line))))
+    stays = F.filter(F.split(old, "\n"), lambda line: ~F.array_contains("gone", F.xxhash64(_bare(line))))
     text = F.when(F.col("gone").isNull(), old).otherwise(F.array_join(stays, "\n"))
     removed = F.when(F.col("gone").isNull() | old.isNull(), 0).otherwise(F.size(F.split(old, "\n")) - F.size(stays))
     new = {"text": text, "n_chars": F.coalesce(F.length(text), F.col("row.n_chars")) if "n_chars" in docs.columns else None}

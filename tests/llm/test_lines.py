@@ -23,3 +23,11 @@ def test_threshold_is_exact(spark):
     left = {(r.doc_id // 100, r.text != "") for r in remove_repeated_lines(docs, min_sites=10).collect() if r.doc_id % 100}
     assert left == {(9, True), (10, False), (11, False), (40, False)}
     assert remove_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_line_ends_and_tabs_do_not_tell_lines_apart(spark):
+    ends = ["", "\r", "\t", " \t\r"]
+    rows = [(i, f"own text of {i}\n\t{NOTICE}{ends[i % 4]}\nlast", f"s{i}") for i in range(8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = {r.doc_id: r.text for r in remove_repeated_lines(docs).collect()}
+    assert found == {i: f"own text of {i}\nlast" if i else rows[0][1] for i in range(8)}
