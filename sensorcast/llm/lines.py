@@ -21,28 +21,41 @@ def _bare(line: Column) -> Column:
     return F.btrim(line, F.lit(BLANKS))
 
 
-def repeated_lines(lines: DataFrame, min_sites: int) -> DataFrame:
-    """``line`` and ``first_id``, the smallest doc_id, of lines on ``min_sites`` sites, from (line, site, doc_id)."""
+def _key(line: Column, min_chars: int) -> Column:
+    """A hash of the line; its lowest bit says whether the line is shorter than ``min_chars``."""
+    short = (F.length(_bare(line)) < min_chars).cast("long")
+    return F.xxhash64(_bare(line)).bitwiseAND(F.lit(-2)).bitwiseOR(short)
+
+
+def repeated_lines(lines: DataFrame, min_sites: int, short_sites: int) -> DataFrame:
+    """``line`` and ``first_id``, the smallest doc_id, of widespread lines, from (line, site, doc_id).
+
+    These are on ``min_sites`` sites or more, short ones on ``short_sites``.
+    """
+    needed = F.when(F.col("line") % 2 == 0, min_sites).otherwise(short_sites)
     spread = lines.groupBy("line").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites"),
         F.min("doc_id").alias("first_id"),
     )
-    found = durable(spread.filter(F.col("sites") >= min_sites / NEAR))
-    near = found.filter(F.col("sites") <= min_sites * NEAR)
+    found = durable(spread.filter(F.col("sites") >= needed / NEAR))
+    near = found.filter(F.col("sites") <= needed * NEAR)
     exact = (
         lines.join(near, "line", "left_semi").groupBy("line", "site").agg(F.lit(1).alias("one"))
-        .groupBy("line").count().filter(F.col("count") < min_sites)
+        .groupBy("line").count().filter(F.col("count") < needed)
     )
     return found.join(exact, "line", "left_anti").select("line", "first_id")
 
 
-def remove_repeated_lines(docs: DataFrame, min_sites: int = 8, min_chars: int = 10) -> DataFrame:
+def remove_repeated_lines(
+    docs: DataFrame, min_sites: int = 8, min_chars: int = 10, short_sites: int = 16,
+) -> DataFrame:
     """``docs`` (doc_id, text, source, ...) without lines found on ``min_sites`` sources or more.
 
     Such a line stays in the document with the smallest id that has it, so
     that no text is lost altogether and one of several copies of a document
-    stays whole.  Lines are compared without surrounding blanks; those shorter
-    than ``min_chars`` stay everywhere.  Returns the columns of ``docs``, with
+    stays whole.  Lines are compared without surrounding blanks.  Those shorter
+    than ``min_chars`` are more often alike by chance and go from ``short_sites``
+    sources on; without a letter, as brackets and rules, they stay.  Returns the columns of ``docs``, with
     ``n_chars``, if there, following the new text, and ``lines_removed``.  A
     null text stays null; rows without a source count as one site.  Rows that
     share a doc_id are treated as one document.
@@ -50,11 +63,11 @@ def remove_repeated_lines(docs: DataFrame, min_sites: int = 8, min_chars: int =
     numbered = docs.select(
         "doc_id", F.coalesce(F.col("source").cast("string"), F.lit("")).alias("site"),
         F.explode(F.array_distinct(F.transform(
-            F.filter(F.split("text", "\n"), lambda line: F.length(_bare(line)) >= min_chars),
-            lambda line: F.xxhash64(_bare(line))))).alias("line"),
+            F.filter(F.split("text", "\n"), lambda line: (F.length(_bare(line)) >= min_chars) | line.rlike(r"\p{L}")),
+            lambda line: _key(line, min_chars)))).alias("line"),
     )
     lines = durable(numbered)
-    repeated = durable(repeated_lines(lines, min_sites))
+    repeated = durable(repeated_lines(lines, min_sites, short_sites))
     removals = (
         lines.join(repeated, "line").filter(~F.col("doc_id").eqNullSafe(F.col("first_id")))
         .groupBy(F.col("doc_id").alias("id")).agg(F.collect_set("line").alias("gone"))
@@ -62,7 +75,7 @@ def remove_repeated_lines(docs: DataFrame, min_sites: int = 8, min_chars: int =
     rows = docs.select(F.struct(*docs.columns).alias("row")).join(
         removals, F.col("row.doc_id").eqNullSafe(F.col("id")), "left")
     old = F.col("row.text")
-    stays = F.filter(F.split(old, "\n"), lambda line: ~F.array_contains("gone", F.xxhash64(_bare(line))))
+    stays = F.filter(F.split(old, "\n"), lambda line: ~F.array_contains("gone", _key(line, min_chars)))
     text = F.when(F.col("gone").isNull(), old).otherwise(F.array_join(stays, "\n"))
     removed = F.when(F.col("gone").isNull() | old.isNull(), 0).otherwise(F.size(F.split(old, "\n")) - F.size(stays))
     new = {"text": text, "n_chars": F.coalesce(F.length(text), F.col("row.n_chars")) if "n_chars" in docs.columns else None}

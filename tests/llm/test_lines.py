@@ -31,3 +31,10 @@ def test_line_ends_and_tabs_do_not_tell_lines_apart(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     found = {r.doc_id: r.text for r in remove_repeated_lines(docs).collect()}
     assert found == {i: f"own text of {i}\nlast" if i else rows[0][1] for i in range(8)}
+
+
+def test_short_lines_need_a_wider_spread(spark):
+    rows = [(i, "Home\n}\n\n" + ("Yes." if i < 15 else "") + f"\nown text of {i}", f"s{i}") for i in range(16)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = {r.doc_id: r.text for r in remove_repeated_lines(docs).collect()}
+    assert found == {i: text.removeprefix("Home\n") if i else text for i, text, _ in rows}
