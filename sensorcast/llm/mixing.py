@@ -73,10 +73,11 @@ def temper(totals: DataFrame, max_passes: float, evenness: float | None, budget:
     return totals.withColumn("passes", F.exp(F.log("tokens") * (exponent - 1)) * scale)
 
 
-def _plan(sized: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
+def _plan(sized: DataFrame, sources: DataFrame, seed: int, whole: bool) -> DataFrame:
     """Which block of which source is read in which pass, and up to which document.
 
-    Only blocks at which a source's budget runs out are read in part.
+    Only blocks at which a source's budget runs out are read in part.  With
+    ``whole`` the first pass has every block, however small the last one is.
     """
     blocks = sized.groupBy("source", "block").agg(F.sum("tokens").alias("block_tokens"))
     last = F.greatest(F.ceil(F.round("passes", 9)) - 1, F.lit(0))
@@ -86,7 +87,7 @@ def _plan(sized: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
         .withColumn("pass", F.explode(F.sequence(F.lit(0).cast("long"), last)))
         .withColumn("start", F.sum("block_tokens").over(order) - F.col("block_tokens"))
         .withColumn("left", (F.col("passes") - F.col("pass")) * F.col("tokens") - F.col("start"))
-        .filter("left > 1e-6 * tokens or (pass = 0 and start = 0)")
+        .filter((F.col("left") > 1e-6 * F.col("tokens")) | (F.col("pass") == 0) & (F.lit(whole) | (F.col("start") == 0)))
     )
     partial = read.filter("left < block_tokens - 1e-6 * tokens").select("source", "block", "pass", "left")
     before = Window.partitionBy("source", "block", "pass").orderBy("place").rangeBetween(Window.unboundedPreceding, 0)
@@ -131,7 +132,7 @@ def mix_sources(
     def placed(frame: DataFrame) -> DataFrame:
         return frame.withColumn("block", F.pmod("key", F.lit(n_blocks))).withColumn("place", F.xxhash64("key"))
 
-    plan = durable(_plan(placed(sized), temper(totals, max_passes, evenness, budget), seed))
+    plan = durable(_plan(placed(sized), temper(totals, max_passes, evenness, budget), seed, budget is None))
     if plan.count() <= PLAN_ROWS:
         plan = F.broadcast(plan)
     within = F.pmod(F.xxhash64("key", "pass"), F.lit(1 << 30)) / (1 << 30)

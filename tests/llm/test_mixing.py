@@ -33,6 +33,13 @@ def test_no_document_is_left_out_or_repeated_too_often(docs):
     assert tokens["middle"] / tokens["big"] == pytest.approx((ratio["middle"] / ratio["big"]) ** exponent, rel=0.03)
 
 
+def test_a_tiny_document_among_very_long_ones_is_kept(spark):
+    rows = [(f"s{s}", 10 * s + i, size) for s in range(12) for i, size in enumerate([10**7, 10**7, 10**7, 1])]
+    docs = spark.createDataFrame(rows, "source string, doc_id long, size long")
+    found = mix_sources(docs, max_passes=1.0, tokens=F.col("size"), block_tokens=10**5)
+    assert found.count() == len(rows) and docs.exceptAll(found.select(docs.columns)).count() == 0
+
+
 def test_budget_and_evenness(docs):
     found = mixed(docs, budget=6000, max_passes=1000, evenness=0.6)
     tokens = found.groupby("source")["size"].sum()
