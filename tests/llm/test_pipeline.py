@@ -18,6 +18,14 @@ def test_stages_on_odd_documents(spark, data_dir):
     assert packed.agg({"offset": "max"}).first()[0] < 4096
 
 
+def test_texts_in_a_script_without_a_profile_are_dropped(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").select("doc_id", "text", "lang")
+    # Made up for the test.
+    docs = docs.union(spark.createDataFrame([(-1, "Это просто короткий текст.", None), (-2, "some words", None)], docs.schema))
+    found = {r.doc_id: r.lang for r in corpus_pipeline.keep_languages(spark, docs, data_dir).filter("doc_id < 0").collect()}
+    assert found.keys() == {-2} and found[-2]
+
+
 def test_one_of_repeated_rows_stays(spark):
     rows = [(1, "a b c d e f", "x"), (1, "a b c d e f", "y"), (1, "quite another text", "x"), (2, "A b c, d e f", None),
             (None, None, "x"), (None, None, "x"), (3, "", None)]
