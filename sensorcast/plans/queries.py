@@ -529,11 +529,14 @@ def monitor_dashboard(spark: SparkSession, root: str) -> DataFrame:
     """All monitoring panels as one long table of (panel, station, label, value) rows."""
     log = _log(spark, root)
     air = _air(spark, root)
-    deltas = fc.forecast_deltas(log).select(
-        F.lit("forecast_deltas").alias("panel"), "station", F.lit("delta_24h").alias("label"),
-        F.col("delta_24h").alias("value"))
+    days = ["predicted_aqi_24h", "predicted_aqi_48h", "predicted_aqi_72h"]
+    latest = log.groupBy("station").agg(F.max_by(F.struct(*log.columns), F.struct("timestamp", "run_id")).alias("r")) \
+        .select("r.*").unpivot("station", days, "label", "value")
+    deltas = fc.forecast_deltas(log).unpivot(
+        "station", ["current_aqi", "average_aqi", "avg_delta", "delta_24h"], "label", "value")
+    deltas = latest.unionByName(deltas).select(F.lit("forecast_deltas").alias("panel"), "station", "label", "value")
     recent = fc.alert_log_view(al.alerts_of_log(log), 5).select(
-        F.lit("recent_alerts").alias("panel"), "station", F.col("level").alias("label"),
+        F.lit("recent_alerts").alias("panel"), "station", F.explode(F.array("level", "message")).alias("label"),
         F.col("position").cast("double").alias("value"))
     week = readings.last_readings(air, 168).select(
         F.lit("last_week_readings").alias("panel"), "station", F.col("timestamp").cast("string").alias("label"),

@@ -191,3 +191,18 @@ def test_chunked_series_match_single_partition(spark, data_dir):
     assert mismatch(split, whole) is None
     assert mismatch(series_positions(air, rows_per_chunk=150).toPandas(),
                     series_positions(air, rows_per_chunk=None).toPandas()) is None
+
+
+def test_dashboard_shows_forecasts_and_alert_messages(spark, data_dir):
+    from sensorcast.plans import queries
+
+    root = f"{data_dir}/sf0.001"
+    rows = queries.monitor_dashboard(spark, root).filter("panel in ('forecast_deltas', 'recent_alerts')").collect()
+    shown = {(r.station, r.label): r.value for r in rows if r.panel == "forecast_deltas"}
+    for r in queries.forecast_deltas(spark, root).collect():
+        for c in ("current_aqi", "predicted_aqi_24h", "average_aqi", "avg_delta", "delta_24h"):
+            assert shown[r.station, c] == r[c]
+        assert {(r.station, "predicted_aqi_48h"), (r.station, "predicted_aqi_72h")} <= shown.keys()
+    alerts = {(r.station, r.label) for r in rows if r.panel == "recent_alerts"}
+    messages = queries.alert_log_view(spark, root).filter("position <= 5").collect()
+    assert messages and all((r.station, r.message) in alerts for r in messages)
