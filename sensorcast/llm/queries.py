@@ -8,15 +8,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensorcast.llm.exact import exact_copies as _exact_copies
+from sensorcast.llm.infilling import fill_in_middle, restored
 from sensorcast.llm.language import identify_languages as _identify_languages
 from sensorcast.llm.lines import remove_repeated_lines
 from sensorcast.llm.mixing import mix_sources
 from sensorcast.llm.nearcopies import near_copies as _near_copies
 from sensorcast.llm.packing import pack_documents as _pack_documents
 from sensorcast.llm.passages import passage_digests
+from sensorcast.llm.resampling import resample
+from sensorcast.llm.suffixtree import score_texts
 from sensorcast.llm.tokens import count_tokens as _count_tokens
 from sensorcast.llm.topk import top_inner_products, whole_vectors
 from sensorcast.llm.toxicity import score_toxicity as _score_toxicity
@@ -80,3 +84,26 @@ def near_copies(spark: SparkSession, root: str) -> DataFrame:
 def documents_without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """How much of every document is left without passages of 35 words or more that recur."""
     return passage_digests(_documents(spark, root))
+
+
+def _sha256(text: Column) -> Column:
+    return F.sha2(text.cast("binary"), 256)
+
+
+def infilling_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Half of the documents rearranged to learn filling in the middle, with checksums of output and restored text."""
+    found = fill_in_middle(_documents(spark, root))
+    return found.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", _sha256(F.col("output")).alias("output_sha256"),
+        _sha256(restored(F.col("output"), F.col("form"))).alias("restored_sha256"))
+
+
+def text_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every document is to a language model learned from six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return score_texts(_documents(spark, root), held_out)
+
+
+def documents_like_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """The tenth of all documents drawn to resemble the benchmark's texts, and every document's weight."""
+    return resample(_documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
