@@ -89,7 +89,8 @@ def _plan(sized: DataFrame, sources: DataFrame, seed: int, whole: bool) -> DataF
         .withColumn("left", (F.col("passes") - F.col("pass")) * F.col("tokens") - F.col("start"))
         .filter((F.col("left") > 1e-6 * F.col("tokens")) | (F.col("pass") == 0) & (F.lit(whole) | (F.col("start") == 0)))
     )
-    partial = read.filter("left < block_tokens - 1e-6 * tokens").select("source", "block", "pass", "left")
+    runs_out = F.expr("left < block_tokens - 1e-6 * tokens")
+    partial = read.filter(runs_out).select("source", "block", "pass", "left")
     before = Window.partitionBy("source", "block", "pass").orderBy("place").rangeBetween(Window.unboundedPreceding, 0)
     cuts = (
         sized.join(partial, ["source", "block"])
@@ -98,7 +99,8 @@ def _plan(sized: DataFrame, sources: DataFrame, seed: int, whole: bool) -> DataF
         .groupBy("source", "block", "pass").agg(F.max("place").alias("last_place"))
     )
     return read.join(cuts, ["source", "block", "pass"], "left").select(
-        "source", "block", "pass", "last_place",
+        "source", "block", "pass",
+        F.when(runs_out, F.coalesce("last_place", F.lit(-1 << 63))).alias("last_place"),  # no document fits: before all
         ((F.col("pass") * F.col("tokens") + F.col("start")) / (F.col("passes") * F.col("tokens"))).alias("from"),
         (F.col("block_tokens") / (F.col("passes") * F.col("tokens"))).alias("width"),
     )

@@ -61,3 +61,9 @@ def test_odd_rows(spark):
     assert mix_sources(docs, max_passes=1.0).select(docs.columns).exceptAll(docs).count() == 0
     assert mix_sources(docs, max_passes=1.0).count() == 6
     assert mix_sources(docs.limit(0)).count() == 0
+
+
+def test_repeated_rows_keep_to_the_budget(spark):
+    docs = spark.createDataFrame([(1, "word " * 9, "a")] * 1000 + [(2, "word " * 9, "b")], "doc_id long, text string, source string")
+    found = mix_sources(docs, budget=2000)
+    assert found.count() * 10 <= 2000

@@ -32,3 +32,15 @@ def test_one_of_repeated_rows_stays(spark):
     found = without_near_copies(spark.createDataFrame(rows, "doc_id long, text string, doc string")).collect()
     assert sorted((str(r.doc_id), r.text) for r in found if r.text) == [("1", "a b c d e f"), ("1", "quite another text")]
     assert len(found) == 5
+
+
+def test_whole_run_without_labels(spark, tmp_path):
+    rows = [(i, f"word{i} " * 3 + " ".join(f"w{(i * j) % 97}" for j in range(1, 40)), None, f"site{i % 3}", 0) for i in range(60)]
+    rows += [(100, "12 34", None, "site0", 5), (101, None, None, "site0", 0)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long") \
+        .write.parquet(f"{tmp_path}/documents.parquet")
+    packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {r["doc_id"] for r in packed} == set(range(60))
+    spans = sorted((r["sequence_id"], r["offset"], r["length"]) for r in packed)
+    for (sequence, offset, length), (next_sequence, next_offset, _) in zip(spans, spans[1:]):
+        assert next_offset == (offset + length if sequence == next_sequence else 0)
