@@ -20,9 +20,15 @@ from sensorcast.llm.queries import word_tokenizer
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents in no language, and name the language where it was missing."""
+    """Drop documents in no language, and name the language where it was missing.
+
+    If no document says its language, all that have a letter stay.
+    """
+    profiles = learn_profiles(docs)
+    if not profiles.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     others = F.struct(*[c for c in docs.columns if c != "text"]).alias("doc")  # whatever their names
-    found = predict_language(docs.select("text", others), learn_profiles(docs))
+    found = predict_language(docs.select("text", others), profiles)
     found = found.filter((F.col("lang_pred") != UNKNOWN) & (F.col("score") > 0))  # 0: nothing in common with any language
     named = {"text": F.col("text"), "lang": F.coalesce("doc.lang", "lang_pred").alias("lang")}
     return found.select(*[named.get(c, F.col("doc").getField(c).alias(c)) for c in docs.columns])
