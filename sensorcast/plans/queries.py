@@ -371,7 +371,7 @@ def train_boosted_trees(spark: SparkSession, root: str) -> DataFrame:
 def train_and_compare(spark: SparkSession, root: str) -> DataFrame:
     work = new_run_dir(spark, "train_and_compare")
     copy_table(spark, table_path(root, "model_registry"), f"{work}/model_registry", "model_registry")
-    return _train_and_compare(spark, _features(spark, root), f"{work}/model_registry", f"{work}/models")
+    return _train_and_compare(spark, _features(spark, root), work)
 
 
 def backfill_and_train(spark: SparkSession, root: str) -> DataFrame:
