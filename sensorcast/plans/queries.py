@@ -56,7 +56,7 @@ from sensorcast.workspace import new_run_dir, saved
 
 LOOKBACK_AS_OF = "2024-07-01 00:00:00"
 FRESHNESS_AS_OF = "2025-01-01 00:00:00"
-INFERENCE_AS_OF = "2024-12-31 23:59:59"
+INFERENCE_AS_OF = "2025-01-01 00:00:00"
 
 
 def _air(spark, root):

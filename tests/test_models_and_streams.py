@@ -120,3 +120,34 @@ def test_standing_forecasts_do_not_depend_on_batches_or_restarts(spark, data_dir
         for df in (standing_forecasts(spark, out), stream_baseline_forecasts(spark, f"{data_dir}/sf0.001"))
     )
     assert len(found) and found.to_dict("records") == at_once.to_dict("records")
+
+
+def test_recent_readings_give_the_features_of_all_history(spark):
+    """Stations that ended at different times, one whose weather feed stopped long before."""
+    import datetime as dt
+
+    from sensorcast.operators.join import join_nearest_hour, typed_weather
+    from sensorcast.operators.features import features_from_joined
+    from sensorcast.operators.readings import latest_reading
+    from sensorcast.plans.inference import trailing_features
+
+    start, air, weather = dt.datetime(2024, 1, 1), [], []
+    for station, (hours, with_weather) in {"A": (1200, 1200), "B": (700, 700), "C": (1200, 300), "D": (50, 0)}.items():
+        for i in range(0, hours, 2):
+            at, seq = start + dt.timedelta(hours=i, minutes=i % 25), len(air)
+            air.append((station, seq, at, float(i % 90) if i % 7 else None, 1.0, 2.0, "x", "y", at))
+            if i < with_weather:
+                weather.append((station, seq, str(at), 1.0 * (i % 11), 50.0, 1000.0, 2.0, at))
+    air = spark.createDataFrame(air, "station string, seq long, timestamp timestamp_ntz, aqi double, pm25 double, pm10 double, "
+                                     "city string, country string, received_at timestamp_ntz")
+    weather = spark.createDataFrame(weather, "station string, seq long, timestamp string, temperature double, humidity double, "
+                                             "pressure double, wind_speed double, received_at timestamp_ntz")
+    found = latest_reading(trailing_features(air, weather)).orderBy("station").collect()
+    joined = join_nearest_hour(air, typed_weather(weather), dedupe=True).filter("aqi is not null")
+    newest = {r[0]: r[1] for r in joined.groupBy("station").agg({"timestamp": "max"}).collect()}
+    assert {r["station"]: r["timestamp"] for r in found} == newest and newest.keys() == {"A", "B", "C"}
+    for row in found:
+        week = join_nearest_hour(air, typed_weather(weather), dedupe=True).filter(
+            (F.col("station") == row["station"]) & F.col("timestamp").between(
+                F.lit(row["timestamp"] - dt.timedelta(days=7)), F.lit(row["timestamp"])))
+        assert latest_reading(features_from_joined(week)).first() == row
