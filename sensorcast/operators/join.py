@@ -21,10 +21,10 @@ JOINED_COLUMNS = ("station", "seq", "timestamp", "aqi", "pm25", "pm10", "city",
 
 
 def typed_weather(weather: DataFrame) -> DataFrame:
-    """Weather rows with a readable time; the time text becomes TIMESTAMP_NTZ."""
-    return weather.withColumn("timestamp", parse_reading_time(F.col("timestamp"))).filter(
-        F.col("timestamp").isNotNull()
-    )
+    """Weather rows with a readable time; time given as text becomes TIMESTAMP_NTZ."""
+    if dict(weather.dtypes)["timestamp"] == "string":
+        weather = weather.withColumn("timestamp", parse_reading_time(F.col("timestamp")))
+    return weather.filter(F.col("timestamp").isNotNull())
 
 
 def _bucketed_distinct(df: DataFrame, keys) -> DataFrame:

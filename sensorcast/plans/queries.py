@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from sensorcast.explain import linear as xl
 from sensorcast.functions.bands import band_color, band_label, band_name
 from sensorcast.functions.formulas import mean_of_present
-from sensorcast.models.linear import BASELINE, coefficient_table, fit_ridge
+from sensorcast.models.linear import BASELINE, coefficient_table
+from sensorcast.models.ridge import fit_ridge_once, label_times, walk_forward
 from sensorcast.models.stored import StoredModel, load_best_model
 from sensorcast.models.trees import fit_boosted_trees, fit_random_forest
 from sensorcast.functions.times import parse_reading_time
@@ -28,7 +29,9 @@ from sensorcast.operators.accuracy import forecast_accuracy as _forecast_accurac
 from sensorcast.operators.catalog import resolve_snapshot, snapshot_retention as _snapshot_retention
 from sensorcast.operators.correlation import correlations
 from sensorcast.operators.features import FEATURES, HORIZON_LABELS, build_features as _build_features
+from sensorcast.operators.features import features_from_joined
 from sensorcast.operators.join import join_nearest_hour as _join_nearest_hour
+from sensorcast.operators.metrics import horizon_metrics as _horizon_metrics, overall_metrics, registry_metrics
 from sensorcast.operators.prepare import (
     align_features as _align_features,
     feature_names,
@@ -43,7 +46,7 @@ from sensorcast.operators.prepare import (
     training_rows as _training_rows,
 )
 from sensorcast.plans.inference import forecast_rows, run_inference as _run_inference
-from sensorcast.plans.training import LABELS, backfill_and_train as _backfill_and_train
+from sensorcast.plans.training import LABELS, backfill_and_train as _backfill_and_train, register
 from sensorcast.plans.training import train_and_compare as _train_and_compare
 from sensorcast.sources.compact import compact
 from sensorcast.sources.payloads import AIR_ROWS, flatten_air_payloads, flatten_weather_payloads
@@ -326,23 +329,29 @@ def _train_frame(spark, root):
 def train_ridge(spark: SparkSession, root: str) -> DataFrame:
     """Ridge per horizon on standardized training rows; coefficients with one intercept row each.
 
-    The scaler statistics are stored with the coefficients and the model is
-    registered in a working copy of the registry.
+    The model is stored with its scaling, and registered with its metrics on
+    the training rows, in a working copy of the registry.
     """
     rows = _training_rows(_features(spark, root))
     feats = feature_names(rows)
-    rows = rows.select("station", "seq", *feats, *HORIZON_LABELS).persist()
-    means = fit_means(rows, feats)
-    filled = _impute_mean(rows, means)
-    scaler = fit_scaler(filled, feats)
-    model = fit_ridge(_standardize(filled, scaler), feats, LABELS, scaler=scaler)
-    rows.unpersist()
-    coefs = coefficient_table(spark, model)
+    rows = saved(rows.select(*feats, *HORIZON_LABELS), "training_rows")
+    model = fit_ridge_once(rows, feats)
+    means = {f: mean for f, (mean, _) in model.scaler.items()}
+    scored = model.score(_impute_mean(rows.withColumn("split", F.lit("train")), means), keep=["split", *HORIZON_LABELS])
+    per_horizon = saved(_horizon_metrics(scored), "metrics")
     work = new_run_dir(spark, "train_ridge")
-    coefs.write.parquet(f"{work}/model/coefficients")
-    spark.createDataFrame([(f, m, s) for f, (m, s) in scaler.items()], "feature string, mean double, scale double") \
-        .write.parquet(f"{work}/model/scaler")
-    return coefs
+    copy_table(spark, table_path(root, "model_registry"), f"{work}/model_registry", "model_registry")
+    register(spark, model, model.name, dt.datetime.now().replace(second=0, microsecond=0), means,
+             registry_metrics(per_horizon, overall_metrics(per_horizon)), work, scaled=True)
+    return coefficient_table(spark, model)
+
+
+def walk_forward_ridge(spark: SparkSession, root: str) -> DataFrame:
+    """For every month, the errors of a ridge model trained on what was known before it began."""
+    joined = saved(_join_nearest_hour(_air(spark, root), _weather(spark, root), dedupe=True), "joined")
+    rows = _training_rows(features_from_joined(joined))
+    rows = saved(rows.join(label_times(joined), ["station", "seq"]), "training_rows")
+    return walk_forward(rows, list(FEATURES))
 
 
 def _tree_importances(spark, forecaster) -> DataFrame:
