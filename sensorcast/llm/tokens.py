@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from collections.abc import Iterator
 from pathlib import Path
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,7 @@ CHUNK = 1 << 16
 OVERLAP = 1 << 10
 #: Characters before the end of a chunk whose words may still depend on what follows.
 MARGIN = 64
-#: Distinct words whose tokens a Python worker remembers, and those it encodes at once.
+#: Distinct bare words whose tokens a Python worker remembers, and those it encodes at once.
 MEMO = 1 << 18
 LEARNED_AT_ONCE = 1 << 13
 #: Bytes of text whose words a worker holds at once.
@@ -33,6 +35,8 @@ TEXT_BYTES = 1 << 20
 
 #: A split pattern none of whose matches holds white space.
 SPACELESS_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+#: The characters by which byte-level vocabularies name bytes that are not printable in Latin-1.
+BYTE_NAMES = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173])}
 #: Python takes these for white space, Unicode does not.
 SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
 
@@ -88,13 +92,12 @@ class JsonTokenizer:
         self.tokenizer.no_padding()
         spec = json.loads(content)
         split = (spec.get("pre_tokenizer") or {}).get("pretokenizers", [{}])[0]
-        self.by_word = split.get("pattern") == {"Regex": SPACELESS_PATTERN} and split.get("behavior") == "Removed"
-        if self.by_word:
-            suffix = spec["model"]["end_of_word_suffix"]
-            vocab = spec["model"]["vocab"]
-            self.ends_word = np.zeros(max(vocab.values()) + len(spec["added_tokens"]) + 1, bool)
-            self.ends_word[[i for token, i in vocab.items() if token.endswith(suffix)]] = True
+        self.by_word = (
+            split.get("pattern") == {"Regex": SPACELESS_PATTERN} and split.get("behavior") == "Removed"
+            and self.tokenizer.normalizer.normalize_str("A") == "a"
+        )
         self.memo: dict[str, bytes] = {}
+        self.bare: dict[str, bytes] = {}
 
     def _plain(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -106,25 +109,35 @@ class JsonTokenizer:
         at = np.array([a for a, _ in found.offsets], np.int64)
         return np.array(found.ids, "<u4"), at, np.diff(words, prepend=-2) != 0
 
-    def _learn(self, words: list[str]) -> None:
-        """Put the tokens of new words into the memo.
+    def _learn_bare(self, words: list[str]) -> None:
+        """Remember the tokens of words without case and closing punctuation.
 
-        Runs of letters are encoded in one string; each gives one token that
-        ends a word.
+        Of lower-case letters in composed form the tokenizer changes nothing
+        but how bytes are written, so these go to its model directly.
         """
-        stems = {w: w.rstrip(".,;:!?") for w in words}
-        letters = list({s for s in stems.values() if s.isalpha()})
-        ids = np.frombuffer(self._plain([" ".join(letters)])[0], "<u4")
-        cuts = np.flatnonzero(self.ends_word[ids]) + 1
-        known: dict[str, bytes] = {}
-        if len(cuts) == len(letters):
-            whole, ends = ids.tobytes(), (cuts * 4).tolist()
-            known = {s: whole[a:b] for s, a, b in zip(letters, [0, *ends], ends)}
-        rest = [w for w in words if stems[w] not in known]
-        tails = list({w[len(s):] for w, s in stems.items() if s in known})
-        known_tails = dict(zip(tails, self._plain(tails)))
-        self.memo.update(zip(rest, self._plain(rest)))
-        self.memo.update((w, known[s] + known_tails[w[len(s):]]) for w, s in stems.items() if s in known)
+        tokenize = self.tokenizer.model.tokenize
+        letters = [w for w in words if w.isalpha() and w.islower() and is_normalized("NFC", w)]
+        self.bare.update(
+            (w, array("I", [t.id for t in tokenize(w if w.isascii() else w.encode().decode("latin-1").translate(BYTE_NAMES))])
+             .tobytes()) for w in letters)
+        others = list(set(words).difference(letters))
+        self.bare.update(zip(others, self._plain(others)))
+
+    def _learn(self, words: list[str]) -> None:
+        """Put the tokens of new words into the memo: those of the bare word, then those of the punctuation after it."""
+        if len(self.bare) > MEMO:
+            self.bare.clear()
+        parts = []
+        for word in words:
+            bare = word.rstrip(".,;:!?")
+            if bare.isalpha():
+                # Python writes a capital sigma in two ways, the tokenizer in one.
+                parts.append((bare if "Σ" in bare else bare.lower(), word[len(bare):]))
+            else:
+                parts.append((word, ""))
+        self._learn_bare(list({p for pair in parts for p in pair}.difference(self.bare)))
+        known = self.bare
+        self.memo.update((word, known[bare] + known[end]) for word, (bare, end) in zip(words, parts))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
