@@ -44,9 +44,9 @@ def forecast_log_view(forecast_log: DataFrame, n: int = 100, keys=("station",))
 
 
 def alert_log_view(alerts: DataFrame, n: int = 50, keys=("station",)) -> DataFrame:
-    """The ``n`` newest alerts per station, newest first."""
+    """The ``n`` newest alerts per station, newest first; ties go by level, then message, both descending."""
     w = Window.partitionBy(*keys).orderBy(
-        F.col("timestamp").desc(), F.col("run_id").desc(), F.col("rule_order").desc()
+        *[F.col(c).desc() for c in ("timestamp", "run_id", "rule_order", "level", "message")]
     )
     return (
         alerts.withColumn("position", F.row_number().over(w))
