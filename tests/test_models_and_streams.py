@@ -122,6 +122,33 @@ def test_standing_forecasts_do_not_depend_on_batches_or_restarts(spark, data_dir
     assert len(found) and found.to_dict("records") == at_once.to_dict("records")
 
 
+def test_stream_state_keeps_what_forecasts_need():
+    """Readings in any order and in any batches leave the same state, and old ones go."""
+    import random
+
+    import pandas as pd
+
+    from sensorcast.streaming.recent import merge_readings
+
+    def row(weather, hour, minute, seq, aqi=None):
+        at = pd.Timestamp("2024-01-01") + pd.Timedelta(hours=hour, minutes=minute)
+        return {"is_weather": weather, "bucket_hour": hour, "timestamp": at, "seq": seq, "aqi": aqi}
+
+    rows = [row(False, h, m, 10 * h + m, None if h > 90 else 50.0) for h in range(100) for m in (0, 5)]
+    rows += [row(True, h, 1, 1000 + h) for h in range(95)]
+    rows.append(row(False, 40, 5, 400, 70.0))  # same time as another reading, smaller number
+    wanted = {(r["is_weather"], r["bucket_hour"], r["seq"]) for r in rows  # hour 90 is the newest with both
+              if r["bucket_hour"] >= 90 - 24 and (r["is_weather"] or r["seq"] % 10 == 5)}
+    for size in (1, 7, len(rows)):
+        random.Random(size).shuffle(rows)
+        kept = None
+        for i in range(0, len(rows), size):
+            kept = merge_readings(kept, pd.DataFrame(rows[i : i + size]).astype({"aqi": float}), 24)
+        assert set(zip(kept["is_weather"], kept["bucket_hour"], kept["seq"])) == wanted and len(kept) == len(wanted)
+    unpaired = pd.DataFrame([row(False, h, 0, h, 1.0) for h in (0, 5000)])
+    assert len(merge_readings(None, unpaired, 24)) == 2
+
+
 def test_recent_readings_give_the_features_of_all_history(spark):
     """Stations that ended at different times, one whose weather feed stopped long before."""
     import datetime as dt
