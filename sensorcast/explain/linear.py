@@ -53,7 +53,7 @@ def feature_importance(attributions: DataFrame) -> DataFrame:
     horizon and model feature.
     """
     imp = attributions.groupBy("horizon", "feature").agg(F.avg(F.abs("phi")).alias("importance"))
-    w = Window.partitionBy("horizon").orderBy(F.bround("importance", 9).desc(), F.col("feature").asc())
+    w = Window.partitionBy("horizon").orderBy(F.col("importance").desc(), F.col("feature").asc())
     return imp.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
@@ -75,7 +75,8 @@ def attribution_summary(attributions: DataFrame, importance: DataFrame, keys=("s
 
 def attribution_breakdown(attributions: DataFrame, keys=("station", "seq")) -> DataFrame:
     """Waterfall data per forecast: contributions by |phi| descending with a running total."""
-    # Magnitudes equal to 9 decimals count as ties and go by feature name.
+    # Magnitudes equal to 9 decimals count as ties and go by feature name: some are equal
+    # but for the last digits, which depend on the order in which the means were added up.
     w = Window.partitionBy(*keys, "horizon").orderBy(F.bround(F.abs("phi"), 9).desc(), F.col("feature").asc())
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return attributions.select(
