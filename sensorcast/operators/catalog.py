@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorcast.operators.ranking import numbered
+
 
 def resolve_snapshot(catalog: DataFrame, name: str | None = None) -> DataFrame:
     """The newest catalog entry, of one exact name or overall (at most one row)."""
@@ -19,8 +21,8 @@ def snapshot_retention(catalog: DataFrame, keep_last: int = 5) -> DataFrame:
     latest = catalog.groupBy("feature_set_name").agg(
         F.max_by(F.struct("created_at", "filename"), F.struct("created_at", "filename")).alias("l")
     ).select("feature_set_name", "l.filename", "l.created_at")
-    w = Window.orderBy(F.col("created_at").desc(), F.col("feature_set_name").desc())
-    ranked = latest.withColumn("age_rank", F.row_number().over(w).cast("int"))
+    ranked = numbered(latest, F.col("created_at").desc(), F.col("feature_set_name").desc(), name="age_rank")
+    ranked = ranked.withColumn("age_rank", F.col("age_rank").cast("int"))
     return ranked.select(
         "feature_set_name", "filename", "created_at", "age_rank", (F.col("age_rank") <= keep_last).alias("keep")
     )

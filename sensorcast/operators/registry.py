@@ -1,15 +1,17 @@
 """Queries over the model registry.
 
-The registry is a small append-only table (one row per trained model), so
-these are cheap ordered scans.  "Exact repeated rows count once" is a
-whole-row drop of duplicates.
+The registry is an append-only table with one row per trained model.  "Exact
+repeated rows count once" is a whole-row drop of duplicates.  Ranks over all
+models are given by ranges, so no task holds the whole table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorcast.operators.ranking import numbered
+
 DEFAULT_METRIC = "test_overall_rmse"
 
 
@@ -46,17 +48,17 @@ def model_leaderboard(registry: DataFrame) -> DataFrame:
         F.coalesce("test_overall_rmse", "test_rmse").alias("rmse"),
         F.coalesce("test_overall_r2", "test_r2").alias("r2"),
     )
-    w = Window.orderBy(F.col("rmse").asc_nulls_last(), "created_at", "model_file", "model_name",
-                       F.col("r2").asc_nulls_last())
-    return rows.withColumn("rank", F.row_number().over(w).cast("int"))
+    ranked = numbered(rows, F.col("rmse").asc_nulls_last(), F.col("created_at"), F.col("model_file"),
+                      F.col("model_name"), F.col("r2").asc_nulls_last())
+    return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
 def model_retention(registry: DataFrame, keep_last: int = 3, protect_best: bool = False,
                     metric: str = DEFAULT_METRIC) -> DataFrame:
     """Keep flags: the ``keep_last`` newest rows across all families, optionally plus the best."""
     rows = registry.dropDuplicates()
-    w = Window.orderBy(F.col("created_at").desc(), F.col("model_file").desc(), F.col("model_name").desc())
-    ranked = rows.withColumn("age_rank", F.row_number().over(w).cast("int"))
+    ranked = numbered(rows, F.col("created_at").desc(), F.col("model_file").desc(), F.col("model_name").desc(),
+                      name="age_rank").withColumn("age_rank", F.col("age_rank").cast("int"))
     keep = F.col("age_rank") <= keep_last
     if protect_best:
         best = best_model(registry, metric).select(
