@@ -23,8 +23,12 @@ AIR_ROWS = T.StructType(
 WEATHER_ROW_COLUMNS = ("station", "timestamp", "temperature", "humidity", "pressure", "wind_speed")
 
 
-def _valid_json_object(body: Column) -> Column:
-    return F.json_object_keys(body).isNotNull()
+def valid_json(body: Column) -> Column:
+    """Whether a text is one whole JSON value of any kind, with nothing after it."""
+    # Spark's parser ignores what follows a value, so the text is read as part of a list with a known end.
+    listed = F.from_json(F.concat(F.lit("["), body, F.lit(',"end"]')), F.lit("array<string>"),
+                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.coalesce((F.size(listed) == 2) & (F.try_element_at(listed, F.lit(2)) == "end"), F.lit(False))
 
 
 def _number(c: Column) -> Column:
@@ -35,7 +39,7 @@ def _air_reason(status_ok: Column) -> Column:
     return (
         F.when(F.col("http_status") != 200, F.concat(F.lit("http status "), F.col("http_status").cast("string")))
         .when(F.col("body").isNull(), F.lit("missing body"))
-        .when(~_valid_json_object(F.col("body")), F.lit("invalid json"))
+        .when(~valid_json(F.col("body")), F.lit("invalid json"))
         .when(~status_ok, F.lit("status not ok"))
     )
 
@@ -73,14 +77,14 @@ def flatten_air_payloads(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
 def flatten_weather_payloads(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(readings, rejects) from landed weather responses.
 
-    Kept: HTTP 200 with a JSON object body.  Measures are ``main.temp``,
+    Kept: HTTP 200 with a body that is valid JSON.  Measures are ``main.temp``,
     ``main.humidity``, ``main.pressure`` and ``wind.speed``; each is NULL
-    when its key or object is absent.
+    when its key or object is absent, as in a body that is no object.
     """
     reason = (
         F.when(F.col("http_status") != 200, F.concat(F.lit("http status "), F.col("http_status").cast("string")))
         .when(F.col("body").isNull(), F.lit("missing body"))
-        .when(~_valid_json_object(F.col("body")), F.lit("invalid json"))
+        .when(~valid_json(F.col("body")), F.lit("invalid json"))
     )
     parsed = payloads.withColumn("_reason", reason)
     readings = parsed.filter(F.col("_reason").isNull()).select(

@@ -206,3 +206,18 @@ def test_dashboard_shows_forecasts_and_alert_messages(spark, data_dir):
     alerts = {(r.station, r.label) for r in rows if r.panel == "recent_alerts"}
     messages = queries.alert_log_view(spark, root).filter("position <= 5").collect()
     assert messages and all((r.station, r.message) in alerts for r in messages)
+
+
+def test_weather_bodies_of_any_valid_json_are_kept(spark):
+    """Bodies made up for the test: objects, other JSON values, and texts that are not JSON."""
+    from sensorcast.sources.payloads import flatten_weather_payloads
+
+    valid = ['{"main": {"temp": 3, "temp": 3}}', "[1, 2]", "7", '"text"', "null", ' {"wind": {"speed": "x"}} ']
+    broken = ["", " ", '{"main": {"temp": 3}', '{"main": {}} {}', "{'main': {}}", "1, 2", "1], [2", "NaN", None]
+    rows = [(str(i), None, 200, body) for i, body in enumerate(valid + broken)]
+    payloads = spark.createDataFrame(rows, "station string, fetched_at timestamp_ntz, http_status int, body string")
+    kept, rejects = flatten_weather_payloads(payloads)
+    found = {int(r["station"]): r["temperature"] for r in kept.collect()}
+    assert found == {0: 3.0, 1: None, 2: None, 3: None, 4: None, 5: None}
+    reasons = {rows[int(r["station"])][3]: r["reason"] for r in rejects.collect()}
+    assert reasons == {b: "missing body" if b is None else "invalid json" for b in broken}
