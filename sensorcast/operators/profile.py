@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sensorcast.workspace import saved
+
 QUARTILES = (0.25, 0.5, 0.75)
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -20,18 +22,22 @@ def _long_values(df: DataFrame, columns: list[str]) -> DataFrame:
     return cast.unpivot([], columns, "column", "value").filter(F.col("value").isNotNull())
 
 
-def _summary(df: DataFrame, columns: list[str], quartiles) -> DataFrame:
-    stats = _long_values(df, columns).groupBy("column").agg(
+def _statistics(df: DataFrame, columns: list[str], shares, accuracy: int) -> DataFrame:
+    """Per column with a value: count, mean, std, min, max, and approximate quantiles ``q`` at ``shares``."""
+    return _long_values(df, columns).groupBy("column").agg(
         F.count("value").alias("count"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
-        quartiles(F.col("value")).alias("q"),
+        F.percentile_approx("value", list(shares), accuracy).alias("q"),
         F.max("value").alias("max"),
     )
-    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column string")
-    out = names.join(F.broadcast(stats), "column", "left")
-    return out.select(
+
+
+def _summary(columns: list[str], statistics: DataFrame) -> DataFrame:
+    """One row for each of ``columns``, also for those without a value."""
+    names = statistics.sparkSession.createDataFrame([(c,) for c in columns], "column string")
+    return names.join(F.broadcast(statistics), "column", "left").select(
         "column",
         F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),
         "mean", "std", "min",
@@ -40,15 +46,43 @@ def _summary(df: DataFrame, columns: list[str], quartiles) -> DataFrame:
     )
 
 
-def feature_summary(df: DataFrame, exclude=("seq",)) -> DataFrame:
+def feature_summary(df: DataFrame, exclude=("seq",), accuracy: int = 10_000) -> DataFrame:
     """Per numeric column: count, mean, sample std, min, exact quartiles and max.
 
     Quartiles interpolate linearly between order statistics at position
-    p * (count - 1).  The exact percentile keeps a value histogram per
-    column; ``feature_summary_approx`` is the bounded-memory variant for
-    very large tables.
+    p * (count - 1).  A first pass finds a narrow range around each quartile, in
+    which it lies for certain.  A second pass counts how often each value in these
+    ranges occurs and how many values lie outside, which gives the exact ranks.
+    So only about 6 / ``accuracy`` of a column's values are ever sorted
+    together, or all if there are few.
     """
-    return _summary(df, numeric_columns(df, exclude), lambda v: F.percentile(v, list(QUARTILES)))
+    columns = numeric_columns(df, exclude)
+    cells = saved(df.select(*columns), "feature_summary")
+    margin = 2 / accuracy  # twice the error of an approximate quantile's rank
+    shares = [p + d for p in QUARTILES for d in (-margin, margin)]
+    stats = saved(_statistics(cells, columns, shares, accuracy), "feature_summary_ranges")
+
+    few = F.col("count") <= 4 * accuracy  # the margin is then too narrow for the next value to be in range
+    low = [F.when(few, F.col("min")).otherwise(F.col("q")[2 * i]) for i in range(3)]
+    high = [F.when(few, F.col("max")).otherwise(F.col("q")[2 * i + 1]) for i in range(3)]
+    ranges = stats.select("column", *[c.alias(f"{n}{i}") for n, cs in (("low", low), ("high", high)) for i, c in enumerate(cs)])
+    value = F.col("value")
+    # A value outside the ranges counts at the start of the next one, which changes no rank within it.
+    counted = F.least(F.when(value <= F.col("high0"), F.greatest(value, "low0"))
+                      .when(value <= F.col("high1"), F.greatest(value, "low1"))
+                      .otherwise(F.greatest(value, "low2")), "high2")
+    counts = _long_values(cells, columns).join(F.broadcast(ranges), "column").groupBy(
+        "column", counted.alias("value")).agg(F.count("*").alias("times"))
+    ranked = counts.withColumn("upto", F.sum("times").over(Window.partitionBy("column").orderBy("value")))
+
+    place = [F.lit(p) * (F.col("count") - 1) for p in QUARTILES]
+    found = ranked.join(F.broadcast(stats.select("column", "count")), "column").groupBy("column").agg(*[
+        F.min(F.when(F.col("upto") > edge(at), value)).alias(f"{edge.__name__}{i}")
+        for i, at in enumerate(place) for edge in (F.floor, F.ceil)])
+    part = [at - F.floor(at) for at in place]
+    exact = F.array(*[F.when(F.col(f"floor{i}") == F.col(f"ceil{i}"), F.col(f"floor{i}")).otherwise(
+        (1 - part[i]) * F.col(f"floor{i}") + part[i] * F.col(f"ceil{i}")) for i in range(3)])
+    return _summary(columns, stats.drop("q").join(F.broadcast(found), "column").withColumn("q", exact))
 
 
 def feature_summary_approx(df: DataFrame, exclude=("seq",), accuracy: int = 10_000) -> DataFrame:
@@ -58,9 +92,8 @@ def feature_summary_approx(df: DataFrame, exclude=("seq",), accuracy: int = 10_0
     sketch per column before the shuffle, so only partition-count x
     column-count small buffers move, and the merges spread over columns.
     """
-    return _summary(
-        df, numeric_columns(df, exclude), lambda v: F.percentile_approx(v, list(QUARTILES), accuracy)
-    )
+    columns = numeric_columns(df, exclude)
+    return _summary(columns, _statistics(df, columns, QUARTILES, accuracy))
 
 
 def column_profile(df: DataFrame) -> DataFrame:
