@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorcast.llm.common import durable
+from sensorcast.llm.common import durable, sent_if_small
 
 #: An estimate within this factor of the threshold is checked by an exact count.
 NEAR = 1.25
@@ -40,7 +40,7 @@ def repeated_lines(lines: DataFrame, min_sites: int, short_sites: int) -> DataFr
     found = durable(spread.filter(F.col("sites") >= needed / NEAR))
     near = found.filter(F.col("sites") <= needed * NEAR)
     exact = (
-        lines.join(near, "line", "left_semi").groupBy("line", "site").agg(F.lit(1).alias("one"))
+        lines.join(sent_if_small(near.select("line")), "line", "left_semi").groupBy("line", "site").agg(F.lit(1).alias("one"))
         .groupBy("line").count().filter(F.col("count") < needed)
     )
     return found.join(exact, "line", "left_anti").select("line", "first_id")
@@ -68,12 +68,15 @@ def remove_repeated_lines(
     )
     lines = durable(numbered)
     repeated = durable(repeated_lines(lines, min_sites, short_sites))
-    removals = (
-        lines.join(repeated, "line").filter(~F.col("doc_id").eqNullSafe(F.col("first_id")))
+    removals = durable(
+        lines.join(sent_if_small(repeated), "line").filter(~F.col("doc_id").eqNullSafe(F.col("first_id")))
         .groupBy(F.col("doc_id").alias("id")).agg(F.collect_set("line").alias("gone"))
     )
-    rows = docs.select(F.struct(*docs.columns).alias("row")).join(
-        removals, F.col("row.doc_id").eqNullSafe(F.col("id")), "left")
+    # Only the texts that lose a line are moved to the list of their lost lines.
+    whole = docs.select(F.struct(*docs.columns).alias("row"))
+    losing, same = sent_if_small(removals.select("id")), F.col("row.doc_id").eqNullSafe(F.col("id"))
+    rows = whole.join(losing, same, "left_semi").join(removals, same).select("row", "gone").unionByName(
+        whole.join(losing, same, "left_anti"), allowMissingColumns=True)
     old = F.col("row.text")
     stays = F.filter(F.split(old, "\n"), lambda line: ~F.array_contains("gone", _key(line, min_chars)))
     text = F.when(F.col("gone").isNull(), old).otherwise(F.array_join(stays, "\n"))
