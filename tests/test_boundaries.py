@@ -145,6 +145,14 @@ def test_join_is_bucketed_many_to_many(spark):
     assert [(r["seq"], r["weather_seq"]) for r in one] == [(3, 13)]
 
 
+def test_join_reads_each_time_text_at_most_twice(spark):
+    air, weather = spark.createDataFrame([], AIR_READINGS), spark.range(9).selectExpr(
+        "string(id) station", "id seq", "string(id) timestamp", "1D temperature", "1D humidity", "1D pressure", "1D wind_speed")
+    for dedupe in (False, True):
+        plan = join_nearest_hour(air.union(air), weather, dedupe=dedupe)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("RLIKE") <= 2
+
+
 def _forecast(spark, rows):
     return spark.createDataFrame(
         [(1, "S", T(2024, 1, 1), a, b, c, "m", "v", cur) for a, b, c, cur in rows], FORECAST_LOG)
