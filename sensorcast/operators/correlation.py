@@ -17,11 +17,27 @@ SUMS = ("n", "a", "b", "aa", "bb", "ab")
 
 
 def _ranges(x: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Entry (i, j): the smallest and the largest value of column i over the rows in which column j is known."""
-    patterns, pattern_of = np.unique(known, axis=1, return_inverse=True)
-    low = np.stack([np.where(known & p[:, None], x, np.inf).min(axis=0) for p in patterns.T], axis=1)
-    high = np.stack([np.where(known & p[:, None], x, -np.inf).max(axis=0) for p in patterns.T], axis=1)
-    return low[:, pattern_of.ravel()], high[:, pattern_of.ravel()]
+    """Entry (i, j): two numbers, apart if column i has several values over the rows in which column j is known.
+
+    Where it has one value both are that value, and without rows they are inf and -inf.
+    """
+    x = np.where(known, x, np.nan)
+    low, high = np.fmin.reduce(x, axis=0), np.fmax.reduce(x, axis=0)
+    middle = low / 2 + high / 2
+    k = known.astype(np.float32)
+    # Values on both sides of a column's middle are apart; only the other pairs need a closer look.
+    apart = ((x <= middle).astype(np.float32).T @ k > 0) & ((x > middle).astype(np.float32).T @ k > 0)
+    lows = np.where(apart, low[:, None], np.inf)
+    highs = np.where(apart, high[:, None], -np.inf)
+    rest = ~apart & (k.T @ k > 0)
+    constant = rest & (low == high)[:, None]
+    lows, highs = np.where(constant, low[:, None], lows), np.where(constant, high[:, None], highs)
+    rest &= ~constant
+    for j in np.flatnonzero(rest.any(axis=0)):
+        i = np.flatnonzero(rest[:, j])
+        values = x[np.ix_(known[:, j], i)]
+        lows[i, j], highs[i, j] = np.fmin.reduce(values, axis=0), np.fmax.reduce(values, axis=0)
+    return lows, highs
 
 
 def correlations(rows: DataFrame, columns: list[str]) -> DataFrame:

@@ -2,7 +2,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from sensorcast.operators.correlation import correlations
+from sensorcast.operators.correlation import _ranges, correlations
 
 
 def test_correlations_use_the_rows_that_have_both_columns(spark):
@@ -24,3 +24,16 @@ def test_correlations_use_the_rows_that_have_both_columns(spark):
 
 def test_no_rows_give_no_pairs(spark):
     assert correlations(spark.createDataFrame([], "a double, b double"), ["a", "b"]).count() == 0
+
+
+def test_ranges_tell_columns_with_several_values_in_common_rows():
+    rng = np.random.default_rng(2)
+    x, known = rng.integers(0, 3, (200, 30)).astype(float), rng.random((200, 30)) < 0.15
+    x[:, 0], known[:, 1] = 7.0, False
+    low, high = _ranges(x, known)
+    for i in range(30):
+        for j in range(30):
+            values = np.unique(x[known[:, i] & known[:, j], i])
+            assert (low[i, j] < high[i, j]) == (len(values) > 1)
+            if len(values) == 1:
+                assert low[i, j] == high[i, j] == values[0]
