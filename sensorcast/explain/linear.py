@@ -17,14 +17,22 @@ from sensorcast.models.linear import HORIZONS, LinearForecaster
 def explain_linear(rows: DataFrame, model: LinearForecaster, background: DataFrame | None = None,
                    keys=("station", "seq")) -> DataFrame:
     """Long table (keys, horizon, feature, value, phi, base_value); base + sum(phi) = prediction."""
+    forecasts = linear_attributions(rows, model, background, keys)
+    return forecasts.select(*keys, F.inline("attributions"))
+
+
+def linear_attributions(rows: DataFrame, model: LinearForecaster, background: DataFrame | None = None,
+                        keys=("station", "seq")) -> DataFrame:
+    """One row per forecast (keys, attributions): an array of what ``explain_linear`` gives as rows, per horizon."""
     background = rows if background is None else background
     feats = model.features
     means_row = background.agg(
         *[(F.avg(F.col(f)) if f in background.columns else F.lit(0.0)).alias(f) for f in feats]
     ).first()
     means = {f: float(means_row[f] or 0.0) for f in feats}
-    entries = []
+    horizons = []
     for h in HORIZONS:
+        entries = []
         raw_coef = {}
         base = float(model.intercepts[h])
         for f in feats:
@@ -43,7 +51,8 @@ def explain_linear(rows: DataFrame, model: LinearForecaster, background: DataFra
                     (F.lit(raw_coef[f]) * (v - F.lit(means[f]))).alias("phi"), F.lit(base).alias("base_value"),
                 )
             )
-    return rows.select(*keys, F.inline(F.array(*entries)))
+        horizons.append(F.array(*entries))
+    return rows.select(*keys, F.explode(F.array(*horizons)).alias("attributions"))
 
 
 def feature_importance(attributions: DataFrame) -> DataFrame:
@@ -73,15 +82,19 @@ def attribution_summary(attributions: DataFrame, importance: DataFrame, keys=("s
     )
 
 
-def attribution_breakdown(attributions: DataFrame, keys=("station", "seq")) -> DataFrame:
-    """Waterfall data per forecast: contributions by |phi| descending with a running total."""
+def attribution_breakdown(forecasts: DataFrame, keys=("station", "seq")) -> DataFrame:
+    """Waterfall data per forecast of ``linear_attributions``: contributions by |phi| descending with a running total.
+
+    A forecast's contributions are ordered within its row, so nothing is shuffled.
+    """
     # Magnitudes equal to 9 decimals count as ties and go by feature name: some are equal
     # but for the last digits, which depend on the order in which the means were added up.
-    w = Window.partitionBy(*keys, "horizon").orderBy(F.bround(F.abs("phi"), 9).desc(), F.col("feature").asc())
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return attributions.select(
-        *keys, "horizon",
-        F.row_number().over(w).cast("int").alias("step"),
-        "feature", "phi", "base_value",
-        (F.col("base_value") + F.sum("phi").over(running)).alias("running_total"),
+    ordered = F.array_sort(F.transform("attributions", lambda a: F.struct(
+        a["phi"].isNull(), -F.bround(F.abs(a["phi"]), 9), a["feature"].alias("feature"), a["phi"].alias("phi"),
+        a["horizon"].alias("horizon"), a["base_value"].alias("base_value"))))
+    steps = forecasts.select(*keys, ordered.alias("ordered")).select(*keys, "ordered", F.posexplode("ordered"))
+    so_far = F.aggregate(F.slice("ordered", 1, F.col("pos") + 1), F.lit(0.0), lambda total, a: total + F.coalesce(a["phi"], F.lit(0.0)))
+    return steps.select(
+        *keys, "col.horizon", (F.col("pos") + 1).alias("step"), "col.feature", "col.phi", "col.base_value",
+        (F.col("col.base_value") + so_far).alias("running_total"),
     )

@@ -7,7 +7,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from sensorcast.explain.linear import attribution_breakdown, linear_attributions
 from sensorcast.explain.trees import Tree, ensemble_shap, expected_value, explain_trees, predict, read_ensemble, tree_shap
+from sensorcast.models.linear import BASELINE
 from sensorcast.models.trees import fit_random_forest
 
 
@@ -113,7 +115,7 @@ def test_mllib_forest_attributions_add_up(spark, tmp_path):
 @pytest.mark.parametrize("extra", [0, 14])
 def test_kernel_estimates_recover_linear_attributions(spark, extra):
     from sensorcast.explain.kernel import explain_any_model
-    from sensorcast.explain.linear import explain_linear
+    from sensorcast.explain.linear import attribution_breakdown, explain_linear, linear_attributions
     from sensorcast.models.linear import BASELINE
 
     rng = np.random.default_rng(11)
@@ -132,3 +134,13 @@ def test_kernel_estimates_recover_linear_attributions(spark, extra):
     assert np.allclose(joined["phi"], joined["exact"], atol=1e-6)
     bases = joined.dropna(subset=["exact_base"]).groupby("horizon")["exact_base"].first()
     assert np.allclose(joined["base_value"], joined["horizon"].map(bases), atol=1e-9)
+
+
+def test_breakdown_orders_contributions_without_a_shuffle(spark):
+    rows = spark.createDataFrame([("a", 1, 100.0, 2.0), ("a", 2, 50.0, 0.0)], "station string, seq long, aqi double, pm25 double")
+    found = attribution_breakdown(linear_attributions(rows, BASELINE))
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    first = found.filter("seq = 1 and horizon = '24h'").orderBy("step").collect()
+    assert [(r["step"], r["feature"], r["phi"]) for r in first[:3]] == [
+        (1, "aqi", 12.5), (2, "pm25", pytest.approx(0.1)), (3, "aqi_rolling_mean_24", 0.0)]
+    assert first[-1]["running_total"] == pytest.approx(10 + 0.5 * 100 + 0.1 * 2)
