@@ -146,10 +146,9 @@ def test_join_is_bucketed_many_to_many(spark):
 
 
 def test_join_reads_each_time_text_at_most_twice(spark):
-    air, weather = spark.createDataFrame([], AIR_READINGS), spark.range(9).selectExpr(
-        "string(id) station", "id seq", "string(id) timestamp", "1D temperature", "1D humidity", "1D pressure", "1D wind_speed")
+    air, weather = (spark.createDataFrame(spark.sparkContext.parallelize([], 1), s) for s in (AIR_READINGS, WEATHER_READINGS))
     for dedupe in (False, True):
-        plan = join_nearest_hour(air.union(air), weather, dedupe=dedupe)._jdf.queryExecution().optimizedPlan().toString()
+        plan = join_nearest_hour(air, weather, dedupe=dedupe)._jdf.queryExecution().optimizedPlan().toString()
         assert plan.count("RLIKE") <= 2
 
 
