@@ -26,3 +26,15 @@ def test_approximate_quartiles_are_close(spark):
     df = spark.range(10_001).selectExpr("id seq", "double(id) value")
     row = feature_summary_approx(df, accuracy=1000).first()
     assert all(abs(row[q] - at) <= 20 for q, at in (("q25", 2500), ("q50", 5000), ("q75", 7500)))
+
+
+def test_a_summary_does_not_turn_each_cell_into_a_row(spark, capsys):
+    feature_summary_approx(spark.range(10).selectExpr("id seq", "double(id) a", "double(id) b")).explain()
+    plan = capsys.readouterr().out
+    assert "MapInArrow" in plan and "Expand" not in plan
+
+
+def test_nan_counts_as_the_largest_value(spark):
+    df = spark.createDataFrame([(v,) for v in (2.0, float("nan"), 1.0, 4.0, 3.0)], "value double").coalesce(1)
+    row = feature_summary(df, accuracy=100).first()
+    assert (row["min"], row["q25"], row["q50"], row["q75"]) == (1, 2, 3, 4) and np.isnan(row["max"])
