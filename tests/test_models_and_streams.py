@@ -178,3 +178,27 @@ def test_recent_readings_give_the_features_of_all_history(spark):
             (F.col("station") == row["station"]) & F.col("timestamp").between(
                 F.lit(row["timestamp"] - dt.timedelta(days=7)), F.lit(row["timestamp"])))
         assert latest_reading(features_from_joined(week)).first() == row
+
+
+def test_streamed_join_equals_the_join_of_whole_tables_and_keeps_only_recent_readings(spark, data_dir, tmp_path):
+    from sensorcast.operators.join import join_nearest_hour
+    from sensorcast.sources.tables import read_table
+    from sensorcast.streaming.jobs import start_join
+
+    src, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    names = ("air_readings", "weather_readings")
+    tables = {n: read_table(spark, f"{data_dir}/sf0.001", n) for n in names}
+    borders = ["2024-01-01", "2024-06-01", "2024-06-05", "2024-06-09", "2030-01-01"]
+    for since, until in zip(borders, borders[1:]):
+        for n in names:
+            rows = tables[n].filter((F.col("received_at") >= since) & (F.col("received_at") < until))
+            rows.coalesce(1).write.mode("append").parquet(f"{src}/{n}.parquet")
+        start_join(spark, src, src, out, ckpt).awaitTermination()
+    start_join(spark, src, src, out, ckpt).awaitTermination()
+    wanted = join_nearest_hour(tables["air_readings"], tables["weather_readings"])
+    found = spark.read.parquet(out).select(wanted.columns)
+    found, wanted = (sorted(map(str, df.collect())) for df in (found, wanted))
+    assert wanted and found == wanted
+    kept = spark.read.parquet(f"{out}_recent/batch=0")
+    last = kept.groupBy("is_weather").agg(F.max("timestamp").alias("last")).agg(F.min("last")).first()[0]
+    assert kept.agg(F.min("timestamp")).first()[0] >= last - dt.timedelta(days=11)
