@@ -180,25 +180,33 @@ def test_recent_readings_give_the_features_of_all_history(spark):
         assert latest_reading(features_from_joined(week)).first() == row
 
 
-def test_streamed_join_equals_the_join_of_whole_tables_and_keeps_only_recent_readings(spark, data_dir, tmp_path):
+def test_streamed_join_equals_the_join_of_whole_tables_and_keeps_only_recent_readings(spark, tmp_path):
     from sensorcast.operators.join import join_nearest_hour
-    from sensorcast.sources.tables import read_table
+    from sensorcast.sources.tables import AIR_READINGS, WEATHER_READINGS
     from sensorcast.streaming.jobs import start_join
 
+    # Made-up readings that land up to 10 days late, some of them twice.
+    draw, start, air, weather = np.random.default_rng(3), dt.datetime(2024, 1, 1), [], []
+    for i in range(600):
+        station = "AB"[i % 2]
+        for rows in (air, weather):
+            at = start + dt.timedelta(minutes=int(draw.integers(0, 60 * 24 * 60)) // 120 * 60 + int(draw.integers(0, 60)))
+            for _ in range(1 + (i % 10 == 0)):
+                landed = at + dt.timedelta(hours=int(draw.integers(0, 240)))
+                rows.append((station, i, at, 1.0 * i, 2.0, None, "x", "y", landed) if rows is air
+                            else (station, i, str(at) if i % 50 else "N/A", 1.0 * i, 50.0, None, 2.0, landed))
     src, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
-    names = ("air_readings", "weather_readings")
-    tables = {n: read_table(spark, f"{data_dir}/sf0.001", n) for n in names}
-    borders = ["2024-01-01", "2024-06-01", "2024-06-05", "2024-06-09", "2030-01-01"]
+    tables = {"air_readings": (air, AIR_READINGS), "weather_readings": (weather, WEATHER_READINGS)}
+    borders = [start + dt.timedelta(days=d) for d in (0, 18, 22, 99)]
     for since, until in zip(borders, borders[1:]):
-        for n in names:
-            rows = tables[n].filter((F.col("received_at") >= since) & (F.col("received_at") < until))
-            rows.coalesce(1).write.mode("append").parquet(f"{src}/{n}.parquet")
+        for name, (rows, schema) in tables.items():
+            landed = spark.createDataFrame([r for r in rows if since <= r[-1] < until], schema)
+            landed.coalesce(1).write.mode("append").parquet(f"{src}/{name}.parquet")
         start_join(spark, src, src, out, ckpt).awaitTermination()
     start_join(spark, src, src, out, ckpt).awaitTermination()
-    wanted = join_nearest_hour(tables["air_readings"], tables["weather_readings"])
-    found = spark.read.parquet(out).select(wanted.columns)
-    found, wanted = (sorted(map(str, df.collect())) for df in (found, wanted))
-    assert wanted and found == wanted
+    wanted = join_nearest_hour(*(spark.createDataFrame(*t) for t in tables.values()))
+    found, wanted = (sorted(map(str, df.collect())) for df in (spark.read.parquet(out).select(wanted.columns), wanted))
+    assert len(wanted) > 100 and found == wanted
     kept = spark.read.parquet(f"{out}_recent/batch=0")
     last = kept.groupBy("is_weather").agg(F.max("timestamp").alias("last")).agg(F.min("last")).first()[0]
     assert kept.agg(F.min("timestamp")).first()[0] >= last - dt.timedelta(days=11)
