@@ -3,6 +3,7 @@
 import pytest
 
 from sensorcast.operators.readings import completeness, last_readings
+from sensorcast.operators.windows import add_window_features
 
 
 @pytest.fixture(scope="module")
@@ -18,6 +19,11 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_window_features_keep_the_number_of_tasks_of_a_shuffle(spark, air):
+    out = add_window_features(air, ("station",), ("aqi",), (1,), (2,), (1,))
+    assert out.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_completeness_sorts_no_text(air):
     out = completeness(air)
     assert "SortAggregate" not in _plan(out)
